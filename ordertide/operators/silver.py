@@ -101,14 +101,21 @@ def repair_total_price(orders: DataFrame) -> DataFrame:
             .drop("calculated_total", "price_valid"))
 
 
-def build_silver(bronze: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    """Fill, cast, deduplicate by ``order_id``, then repair totals: the silver orders."""
+def build_silver(bronze: DataFrame, tolerance: float = 0.0,
+                 keys: list[str] | None = None) -> DataFrame:
+    """Fill, cast, deduplicate by ``order_id``, then repair totals: the silver orders.
+
+    ``keys`` may add leading columns (such as a batch id) to deduplicate several
+    independent batches in one pass; such columns are kept in front.
+    """
+    keys = keys or ["order_id"]
+    extra = [k for k in keys if k not in ORDER_COLUMNS]
     return (bronze.transform(fill_defaults)
             .transform(cast_order_types)
-            .transform(dedup_latest)
+            .transform(lambda df: dedup_latest(df, keys))
             .transform(lambda df: flag_price_mismatch(df, tolerance))
             .transform(repair_total_price)
-            .select(*ORDER_COLUMNS))
+            .select(*extra, *ORDER_COLUMNS))
 
 
 def silver_counts(bronze: DataFrame, tolerance: float = 0.0) -> DataFrame:

@@ -212,3 +212,45 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "regional_performance": (gold.regional_performance(silver), "total_revenue",
                                  "total_orders"),
     })
+
+
+DASHBOARD_VIEWS = {
+    "sales_regional_performance": "regional_performance",
+    "sales_daily_revenue": "daily_revenue",
+    "sales_top_products": "top_products",
+    "sales_customer_ltv": "customer_ltv",
+}
+
+
+def register_views(spark: SparkSession, gold_root: str, database: str = "dashboard") -> list[str]:
+    """Create ``database`` when absent and (re)create the five dashboard views in it.
+
+    The gold tables are registered as external tables over their folders; the
+    views select all of their rows, and ``sales_total_revenue`` holds the
+    headline totals.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{gold_root}/_{database}'")
+    for table in GOLD_TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.gold_{table}")
+        spark.sql(f"CREATE TABLE {database}.gold_{table} USING parquet "
+                  f"LOCATION '{tables.table_path(gold_root, table)}'")
+    for view, table in DASHBOARD_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS SELECT * FROM {database}.gold_{table}")
+    spark.sql(f"""CREATE OR REPLACE VIEW {database}.sales_total_revenue AS
+                  SELECT SUM(total_revenue) AS total_revenue, SUM(total_orders) AS total_orders,
+                         SUM(unique_customers) AS unique_customers
+                  FROM {database}.gold_regional_performance""")
+    return list(DASHBOARD_VIEWS) + ["sales_total_revenue"]
+
+
+def dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the dashboard views over freshly written gold tables; rows per view."""
+    gold_root = scratch_path(spark, "gold")
+    write_gold(stored_silver(spark, data_dir), gold_root)
+    names = register_views(spark, gold_root)
+    counts = [spark.table(f"dashboard.{v}").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(v).alias("view_name"), "row_count") for v in names]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
