@@ -12,4 +12,4 @@ def cents(amount: Column) -> Column:
 
 def two_decimals(amount: Column) -> Column:
     """Text with exactly two decimals and no grouping, rounded half-up at the cent."""
-    return F.format_string("%.2f", F.round(amount.cast("decimal(38,6)"), 2))
+    return F.round(amount.cast("decimal(38,6)"), 2).cast("decimal(38,2)").cast("string")
