@@ -89,7 +89,7 @@ def _feature_pipeline(features: int) -> Pipeline:
     ])
 
 
-def train_triage(train: DataFrame, features: int = 1 << 16) -> dict:
+def train_triage(train: DataFrame, features: int = 1 << 14) -> dict:
     """Fit TF-IDF features and one multinomial logistic regression per label.
 
     Inputs are the subject and conversation text only. Returns the fitted
@@ -104,7 +104,7 @@ def train_triage(train: DataFrame, features: int = 1 << 16) -> dict:
         indexer = StringIndexer(inputCol=label, outputCol="_label").fit(rows)
         lr = LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                                 probabilityCol="_prob", rawPredictionCol="_raw",
-                                maxIter=100, regParam=0.01, family="multinomial")
+                                maxIter=40, regParam=0.01, family="multinomial")
         models["labels"][label] = (indexer.labels, lr.fit(indexer.transform(rows)))
     featurized.unpersist()
     return models
