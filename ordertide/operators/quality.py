@@ -266,3 +266,67 @@ def order_constraints() -> dict[str, Column]:
         "positive_price": (F.col("unit_price") > 0) & (F.col("total_price") > 0),
         "positive_quantity": F.col("quantity") > 0,
     }
+
+
+# Instruction of the model review of sampled orders.
+REVIEW_INSTRUCTION = ("You review e-commerce orders for data-quality anomalies. Answer with ANOMALY or OK, "
+                      "a colon and one short reason.")
+
+
+def anomaly_review_prompts(sample: DataFrame, stats: DataFrame) -> DataFrame:
+    """One review prompt per sampled order, holding the order and the table's price statistics."""
+    s = F.broadcast(stats.select("avg_price", "stddev_price", "avg_quantity"))
+    text = F.format_string(
+        "%s\nOrder %s: customer=%s, product=%s, quantity=%s, unit_price=%s, total_price=%s, region=%s, "
+        "date=%s\nTable statistics: mean_total=%s, sd_total=%s, mean_quantity=%s",
+        F.lit(REVIEW_INSTRUCTION), F.col("order_id"), F.col("customer_id"), F.col("product_id"),
+        F.col("quantity").cast("string"), F.col("unit_price").cast("string"),
+        F.col("total_price").cast("string"), F.col("region"), F.col("event_date").cast("string"),
+        F.col("avg_price").cast("string"), F.col("stddev_price").cast("string"),
+        F.col("avg_quantity").cast("string"))
+    return sample.crossJoin(s).select("order_id", text.alias("prompt"))
+
+
+def rule_reviewer(prompt: str) -> str:
+    """A model-free reviewer applying the three-sigma and sign rules to one review prompt.
+
+    It lets the review run offline and gives a baseline to compare a language
+    model against.
+    """
+    fields = {}
+    for part in prompt.replace("\n", ", ").split(", "):
+        if "=" in part:
+            key, _, value = part.partition("=")
+            fields[key.strip().split(" ")[-1]] = value.strip()
+
+    def num(key):
+        try:
+            return float(fields.get(key, ""))
+        except ValueError:
+            return None
+
+    q, u, t = num("quantity"), num("unit_price"), num("total_price")
+    mean, sd = num("mean_total"), num("sd_total")
+    if q is not None and q <= 0:
+        return "ANOMALY: quantity is not positive"
+    if u is not None and u <= 0:
+        return "ANOMALY: unit price is not positive"
+    if t is not None and mean is not None and sd is not None:
+        if t > mean + 3 * sd:
+            return "ANOMALY: total far above the usual order"
+        if t < max(0.0, mean - 3 * sd):
+            return "ANOMALY: total far below the usual order"
+    return "OK: within the usual range"
+
+
+def review_findings(responses: DataFrame, report_id: str) -> DataFrame:
+    """Structured findings from review answers: verdict, reason and the raw answer."""
+    resp = F.coalesce(F.col("response"), F.lit(""))
+    verdict = (F.when(F.col("status") != "success", F.lit("error"))
+               .when(F.upper(F.trim(resp)).startswith("ANOMALY"), F.lit("anomaly"))
+               .when(F.upper(F.trim(resp)).startswith("OK"), F.lit("ok"))
+               .otherwise(F.lit("unclear")))
+    reason = F.trim(F.regexp_extract(resp, r"^[^:]*:\s*(.*)$", 1))
+    return responses.select(F.lit(report_id).alias("report_id"), "order_id", verdict.alias("verdict"),
+                            reason.alias("reason"), F.substring(resp, 1, 500).alias("response"),
+                            "latency", "status")

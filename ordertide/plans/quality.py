@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ordertide.operators import quality, serving
+from ordertide.operators.retrieval import batch_generate
 from ordertide.plans.orders import silver_orders, stored_silver
 from ordertide.session import scratch_path
 from ordertide.sources import tables
@@ -94,3 +95,21 @@ def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.latency_percentiles(serving_requests(spark, data_dir))
+
+
+def llm_anomaly_review(spark: SparkSession, data_dir: str, model_fn=None, n: int = 1000,
+                       seed: int = 42, run_at: datetime | None = None) -> DataFrame:
+    """Send a sample of silver orders to a review model and append its findings to the reports.
+
+    ``model_fn`` maps one prompt to one answer; the default is the rule-based
+    reviewer, so the job runs offline. Findings go to the review table next to
+    the quality reports, keyed by the run's report id.
+    """
+    silver = stored_silver(spark, data_dir)
+    stats = quality.order_stats(silver)
+    prompts = quality.anomaly_review_prompts(quality.sample_rows(silver, n, seed), stats)
+    answers = batch_generate(prompts, model_fn or quality.rule_reviewer)
+    report_id = "dq_report_" + (run_at or DEFAULT_RUN_AT).strftime("%Y%m%d_%H%M%S")
+    path = scratch_path(spark, "dq_llm_reviews")
+    quality.review_findings(answers, report_id).write.mode("append").parquet(path)
+    return spark.read.parquet(path)

@@ -97,3 +97,13 @@ def test_profile_counts(silver):  # noqa: F811
 
 def test_build_silver_keeps_all_columns(bronze):  # noqa: F811
     assert build_silver(bronze).columns[:3] == ["order_id", "customer_id", "product_id"]
+
+
+def test_rule_review_agrees_with_anomaly_rules(silver):  # noqa: F811
+    from ordertide.operators.retrieval import batch_generate
+    stats = quality.order_stats(silver)
+    prompts = quality.anomaly_review_prompts(quality.sample_rows(silver, 100), stats)
+    findings = quality.review_findings(batch_generate(prompts, quality.rule_reviewer), "dq_report_x")
+    flagged = sorted(r["order_id"] for r in findings.where("verdict = 'anomaly'").collect())
+    assert flagged == sorted(r["order_id"] for r in quality.detect_anomalies(silver, stats).collect())
+    assert findings.where("verdict = 'ok'").count() == 3
