@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ordertide.functions.timestamps import iso_utc_text
 from ordertide.operators.positions import running_sums
@@ -193,34 +193,58 @@ def profile_table(df: DataFrame, slice_by: str = "event_date",
     )
 
 
-def _ks_distance(base: DataFrame, current: DataFrame, column: str) -> DataFrame:
-    """Largest gap between the two empirical CDFs of ``column`` (NULLs left out)."""
-    values = (base.select(F.col(column).cast("double").alias("v"), F.lit(1).alias("_b"), F.lit(0).alias("_c"))
-              .unionByName(current.select(F.col(column).cast("double").alias("v"),
-                                          F.lit(0).alias("_b"), F.lit(1).alias("_c")))
+def _ks_distances(base: DataFrame, current: DataFrame, columns: list[str]) -> DataFrame:
+    """Largest gap between the two empirical CDFs of each column (NULLs left out).
+
+    All columns go through one range-partitioned running sum ordered by
+    (column, value); each column's own cumulative counts are the global ones
+    minus the totals of the columns before it.
+    """
+    def long_form(df: DataFrame, is_base: int) -> DataFrame:
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                             F.col(c).cast("double").alias("v")) for c in columns]))
+        return (df.select(cells.alias("cell")).select("cell.*")
+                .withColumns({"_b": F.lit(is_base), "_c": F.lit(1 - is_base)}))
+
+    values = (long_form(base, 1).unionByName(long_form(current, 0))
               .where(F.col("v").isNotNull())
-              .groupBy("v").agg(F.sum("_b").alias("nb"), F.sum("_c").alias("nc")))
-    cum = running_sums(values, ["v"], ["nb", "nc"])
-    totals = values.agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"))
-    gap = (cum.crossJoin(F.broadcast(totals))
-           .agg(F.max(F.abs(F.try_divide(F.col("nb_cum"), F.col("tb"))
-                            - F.try_divide(F.col("nc_cum"), F.col("tc")))).alias("d")))
-    return totals.crossJoin(gap).select(
-        F.when((F.col("tb") > 0) & (F.col("tc") > 0), F.col("d")).alias("distance"))
-
-
-def _tv_distance(base: DataFrame, current: DataFrame, column: str) -> DataFrame:
-    """Total variation distance between the value shares of ``column`` (NULL is a value)."""
-    counts = (base.select(F.col(column).cast("string").alias("v"), F.lit(1).alias("_b"), F.lit(0).alias("_c"))
-              .unionByName(current.select(F.col(column).cast("string").alias("v"),
-                                          F.lit(0).alias("_b"), F.lit(1).alias("_c")))
-              .groupBy("v").agg(F.sum("_b").alias("nb"), F.sum("_c").alias("nc")))
-    totals = counts.agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"))
-    dist = (counts.crossJoin(F.broadcast(totals))
+              .groupBy("column_name", "v").agg(F.sum("_b").alias("nb"), F.sum("_c").alias("nc")))
+    cum = running_sums(values, ["column_name", "v"], ["nb", "nc"])
+    totals = values.groupBy("column_name").agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"))
+    prior = Window.orderBy("column_name").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("column_name", "tb", "tc",
+                            F.coalesce(F.sum("tb").over(prior), F.lit(0)).alias("ob"),
+                            F.coalesce(F.sum("tc").over(prior), F.lit(0)).alias("oc"))
+    gaps = (cum.join(F.broadcast(offsets), "column_name")
+            .groupBy("column_name", "tb", "tc")
+            .agg(F.max(F.abs(F.try_divide(F.col("nb_cum") - F.col("ob"), F.col("tb"))
+                             - F.try_divide(F.col("nc_cum") - F.col("oc"), F.col("tc")))).alias("d")))
+    names = base.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(gaps, "column_name", "left").select(
+        "column_name", F.when((F.col("tb") > 0) & (F.col("tc") > 0), F.col("d")).alias("distance"))
+
+
+def _tv_distances(base: DataFrame, current: DataFrame, columns: list[str]) -> DataFrame:
+    """Total variation distance between the value shares of each column (NULL is a value).
+
+    All columns are counted in one grouped pass over (column, value).
+    """
+    def long_form(df: DataFrame, is_base: int) -> DataFrame:
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                             F.col(c).cast("string").alias("v")) for c in columns]))
+        return (df.select(cells.alias("cell")).select("cell.*")
+                .withColumns({"_b": F.lit(is_base), "_c": F.lit(1 - is_base)}))
+
+    counts = (long_form(base, 1).unionByName(long_form(current, 0))
+              .groupBy("column_name", "v").agg(F.sum("_b").alias("nb"), F.sum("_c").alias("nc")))
+    totals = counts.groupBy("column_name").agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"))
+    dist = (counts.join(F.broadcast(totals), "column_name")
+            .groupBy("column_name", "tb", "tc")
             .agg(F.sum(F.abs(F.try_divide(F.col("nb"), F.col("tb"))
                              - F.try_divide(F.col("nc"), F.col("tc")))).alias("s")))
-    return totals.crossJoin(dist).select(
-        F.when((F.col("tb") > 0) & (F.col("tc") > 0), F.col("s") / 2).alias("distance"))
+    names = base.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(dist, "column_name", "left").select(
+        "column_name", F.when((F.col("tb") > 0) & (F.col("tc") > 0), F.col("s") / 2).alias("distance"))
 
 
 def detect_drift(baseline: DataFrame, current: DataFrame,
@@ -230,13 +254,13 @@ def detect_drift(baseline: DataFrame, current: DataFrame,
     numeric = numeric if numeric is not None else NUMERIC_ORDER_COLUMNS
     categorical = categorical if categorical is not None else ["region", "product_id", "customer_id"]
     parts = []
-    for c in numeric:
-        parts.append(_ks_distance(baseline, current, c).select(
-            F.lit(c).alias("column_name"), F.lit("numeric").alias("kind"), "distance",
+    if numeric:
+        parts.append(_ks_distances(baseline, current, numeric).select(
+            "column_name", F.lit("numeric").alias("kind"), "distance",
             F.lit(numeric_threshold).alias("threshold")))
-    for c in categorical:
-        parts.append(_tv_distance(baseline, current, c).select(
-            F.lit(c).alias("column_name"), F.lit("categorical").alias("kind"), "distance",
+    if categorical:
+        parts.append(_tv_distances(baseline, current, categorical).select(
+            "column_name", F.lit("categorical").alias("kind"), "distance",
             F.lit(categorical_threshold).alias("threshold")))
     out = parts[0]
     for p in parts[1:]:

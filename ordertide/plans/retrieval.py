@@ -81,6 +81,7 @@ def retrieval_hits(spark: SparkSession, chunks: DataFrame, cases: DataFrame, k:
 
 
 def _evaluation(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Index, retrieve, prompt, answer and score; answers are computed once and stored."""
     chunk_path = write_chunk_index(spark, data_dir)
     chunks = spark.read.parquet(chunk_path)
     cases = eval_cases(spark, data_dir)
@@ -90,7 +91,9 @@ def _evaluation(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     prompts = retrieval.build_rag_prompts(hits.select("query_id", "rank", "chunk_key"),
                                           hits.select("chunk_key", "title", "content").distinct(),
                                           cases)
-    answers = retrieval.batch_generate(prompts)
+    answers_path = scratch_path(spark, "rag_answers")
+    retrieval.batch_generate(prompts).write.parquet(answers_path)
+    answers = spark.read.parquet(answers_path)
     scores = retrieval.score_rag_answers(cases, hits, answers.select("query_id", "response"))
     return {"hits": hits, "prompts": prompts, "answers": answers, "scores": scores}
 
@@ -112,9 +115,12 @@ def rag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rag_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole evaluation, scores exported as JSON records; returns the records read back."""
+    """The whole evaluation, scores exported as JSON records; returns the records read back.
+
+    The summary is computed from the exported records, so nothing upstream runs twice.
+    """
     run = _evaluation(spark, data_dir)
     export = scratch_path(spark, "rag_eval_results")
     back = tables.json_records(run["scores"], export)
-    retrieval.rag_summary(run["scores"]).write.json(export + "_summary")
+    retrieval.rag_summary(back).write.json(export + "_summary")
     return back
