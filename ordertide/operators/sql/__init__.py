@@ -54,6 +54,7 @@ DEPENDENCIES = {
     "expire_versions": ["order_history_append"],
     "guarded_order_append": ["order_history_append"],
     "bronze_orders": [],
+    "order_corrections": [],
     "order_message_decode": [],
     "silver_stream_upsert": ["order_message_decode"],
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from ordertide.operators import gold, reports
+from ordertide.operators import feed, gold, reports
 from ordertide.operators.silver import (add_ingest_metadata, build_silver, cast_order_types,
                                         dedup_latest, fill_defaults, flag_price_mismatch,
                                         repair_total_price)
@@ -254,3 +254,13 @@ def dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders landed more than once with changed values, and how their totals moved."""
+    return feed.order_corrections(landed_orders(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: unreadable order times, clock skew, lateness and delay percentiles."""
+    return feed.late_arrivals(landed_orders(spark, data_dir))
