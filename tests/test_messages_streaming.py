@@ -121,3 +121,17 @@ def test_silver_stream_equals_batch_and_skips_replays(spark):
     assert sorted(read_silver(spark, root).collect()) == sorted(want.collect())
     health = stream_health(spark, progress).collect()
     assert health and all(r["lag_alert"] for r in health)
+
+
+def test_late_arrivals_counts(spark):
+    from ordertide.operators.feed import late_arrivals
+    rows = [("2024-01-01T10:00:00Z", datetime(2024, 1, 1, 10, 2)),
+            ("2024-01-01T10:00:00Z", datetime(2024, 1, 1, 10, 30)),
+            ("2024-01-01T11:00:00Z", datetime(2024, 1, 1, 10, 0)),
+            ("not a date", datetime(2024, 1, 1, 12, 0)),
+            ("2023-12-30T00:00:00Z", datetime(2024, 1, 1, 13, 0))]
+    df = spark.createDataFrame(rows, "order_timestamp string, landed_at timestamp")
+    r = late_arrivals(df).first()
+    assert (r["records"], r["unparsed_order_times"], r["landed_before_order"], r["late_records"],
+            r["over_a_day_late"]) == (5, 1, 1, 2, 1)
+    assert r["p50_delay_minutes"] in (2.0, 30.0)
