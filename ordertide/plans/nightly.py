@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ordertide.operators import enrich, quality, upkeep
-from ordertide.plans.orders import bronze_from_landing, landed_orders, refresh_silver, write_gold
+from ordertide.plans.orders import (bronze_from_landing, landed_orders, log_silver_run, refresh_silver,
+                                    write_gold)
 from ordertide.session import scratch_path
 from ordertide.sources import fs, tables
 
@@ -25,6 +26,7 @@ def run_nightly(spark: SparkSession, data_dir: str, run_root: str) -> list[tuple
     bronze = spark.read.parquet(bronze_path)
 
     run = refresh_silver(spark, bronze, f"{run_root}/silver")
+    log_silver_run(spark, run, f"{run_root}/silver_runs")
     silver = spark.read.parquet(run["path"])
     counts = {"bronze": run["silver_before_dedup"], "silver_before_dedup": run["silver_before_dedup"],
               "silver": run["silver"], "invalid_prices": run["invalid_prices"]}

@@ -60,9 +60,19 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = scratch_path(spark, "silver")
     result = refresh_silver(spark, bronze_from_landing(landed_orders(spark, data_dir)), root)
+    log_silver_run(spark, result, f"{root}_runs")
     return spark.read.parquet(result["path"])
 
 
+def log_silver_run(spark: SparkSession, result: dict, log_path: str) -> None:
+    """Append one run-log row: snapshot written, rows before and after dedup, invalid totals."""
+    spark.createDataFrame(
+        [(result["path"], int(result["silver_before_dedup"]), int(result["silver"]),
+          int(result["invalid_prices"]))],
+        "snapshot string, rows_before_dedup long, rows_after_dedup long, invalid_prices long",
+    ).write.mode("append").parquet(log_path)
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.daily_revenue(silver_orders(spark, data_dir))
 
