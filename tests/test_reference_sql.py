@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the sf0.01 tables."""
+"""Every job with reference SQL returns the same rows as DuckDB, on sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
@@ -28,19 +28,28 @@ def _job(name):
 CASES = sorted(n for n in reference_queries() if _job(n) is not None)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for f in os.listdir(sf001):
+    for f in os.listdir(folder):
         if f.endswith(".parquet"):
-            con.sql(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{os.path.join(sf001, f)}'")
+            con.sql(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{os.path.join(folder, f)}'")
     return con
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+@pytest.fixture(scope="module")
+def duck(tables_dir):
+    return _duck(tables_dir)
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference(spark, sf001, duck, name):
-    result = _job(name)(spark, sf001)
+def test_matches_reference(spark, tables_dir, duck, name):
+    result = _job(name)(spark, tables_dir)
     want = duck.sql(reference_queries()[name])
     assert [c.lower() for c in result.columns] == [c.lower() for c in want.columns]
     assert_same_rows(result.collect(), want.fetchall(), ordered=name in ORDERED)
