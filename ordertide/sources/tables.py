@@ -43,12 +43,24 @@ def overwrite_table(df: DataFrame, target: str) -> None:
         df.write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(target)
 
 
-def append_table(df: DataFrame, target: str) -> None:
-    """Append rows; new columns are read back as NULL in older files with ``merge_schema``."""
+def append_table(df: DataFrame, target: str, merge_schema: bool = False) -> None:
+    """Append rows to a table given by path or catalog name.
+
+    With ``merge_schema`` the appended rows may bring new columns; readers of a
+    path table then use ``read_table(..., merge_schema=True)`` and older rows
+    read NULL in them. Without it, a column mismatch is an error.
+    """
     if "/" in target or ":" in target:
+        if not merge_schema and fs.exists(df.sparkSession, target):
+            existing = df.sparkSession.read.parquet(target).columns
+            if sorted(existing) != sorted(df.columns):
+                raise ValueError(f"columns {df.columns} do not match {existing}; pass merge_schema=True")
         df.write.mode("append").parquet(target)
     else:
-        df.write.mode("append").option("mergeSchema", "true").saveAsTable(target)
+        writer = df.write.mode("append")
+        if merge_schema:
+            writer = writer.option("mergeSchema", "true")
+        writer.saveAsTable(target)
 
 
 def write_partitioned(df: DataFrame, target: str, by: str = "event_date") -> None:

@@ -142,3 +142,14 @@ def test_new_source_columns_read_null_in_old_rows(spark):
     source = spark.createDataFrame([("b", 2, "x")], "k string, v long, extra string")
     rows = {r["k"]: r for r in upsert(target, source, ["k"]).collect()}
     assert rows["a"]["extra"] is None and rows["b"]["extra"] == "x"
+
+
+def test_append_with_and_without_new_columns(spark):
+    from ordertide.sources.tables import append_table, read_table
+    path = scratch_path(spark, "append-test")
+    append_table(spark.createDataFrame([("a", 1)], "k string, v long"), path)
+    with pytest.raises(ValueError):
+        append_table(spark.createDataFrame([("b", 2, "x")], "k string, v long, extra string"), path)
+    append_table(spark.createDataFrame([("b", 2, "x")], "k string, v long, extra string"), path, merge_schema=True)
+    rows = {r["k"]: r for r in read_table(spark, path, merge_schema=True).collect()}
+    assert rows["a"]["extra"] is None and rows["b"]["extra"] == "x"
