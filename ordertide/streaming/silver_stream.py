@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.operators.silver import DEDUP_TIE_BREAK, build_silver
+from ordertide.operators.silver import DEDUP_TIE_BREAK, build_silver, dedup_latest
 from ordertide.operators.upsert import upsert
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.sources import fs, tables
@@ -63,3 +63,49 @@ def stream_to_silver(messages: DataFrame, silver_root: str, checkpoint: str,
 def read_silver(spark: SparkSession, silver_root: str) -> DataFrame | None:
     return tables.read_latest(spark, silver_root)
 
+
+
+def _batch_path(history_root: str, batch_id: int) -> str:
+    return f"{history_root}/batch={batch_id:010d}"
+
+
+def append_batch_history(spark: SparkSession, history_root: str, batch: DataFrame, batch_id: int) -> bool:
+    """Append one cleaned micro-batch to the history as its own folder; skip it if complete.
+
+    Each batch costs a write of its own rows only. Returns whether it was written.
+    """
+    path = _batch_path(history_root, batch_id)
+    if fs.exists(spark, f"{path}/_SUCCESS"):
+        return False
+    cleaned = build_silver(decode_order_messages(batch).select(*ORDER_COLUMNS))
+    cleaned.write.mode("overwrite").parquet(path)
+    return True
+
+
+def stream_to_history(messages: DataFrame, history_root: str, checkpoint: str,
+                      processing_time: str | None = "2 minutes", available_now: bool = False
+                      ) -> StreamingQuery:
+    """Keep an append-only history of cleaned micro-batches; silver is derived from it.
+
+    This is the large-table form of ``stream_to_silver``: a batch never rewrites
+    earlier data, and ``silver_from_history`` yields the same rows as upserting
+    every batch in turn.
+    """
+    spark = messages.sparkSession
+    observed = messages.observe("order_stream_health",
+                                F.max("broker_time").alias("max_event_time"),
+                                F.count(F.lit(1)).alias("rows"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        append_batch_history(spark, history_root, batch, batch_id)
+
+    writer = observed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time)
+    return writer.start()
+
+
+def silver_from_history(spark: SparkSession, history_root: str) -> DataFrame:
+    """Silver as the newest version of every order in the history (silver tie-break order)."""
+    history = spark.read.parquet(history_root).select(*ORDER_COLUMNS)
+    return dedup_latest(history, ["order_id"], NEWER_BY)

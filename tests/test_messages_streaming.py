@@ -135,3 +135,20 @@ def test_late_arrivals_counts(spark):
     assert (r["records"], r["unparsed_order_times"], r["landed_before_order"], r["late_records"],
             r["over_a_day_late"]) == (5, 1, 1, 2, 1)
     assert r["p50_delay_minutes"] in (2.0, 30.0)
+
+
+def test_history_stream_gives_the_same_silver(spark):
+    from ordertide.streaming.silver_stream import silver_from_history, stream_to_history
+    folder, root, ckpt = (scratch_path(spark, n) for n in ("msgs-h", "history", "ckpt-h"))
+    rows = [("orders", 1, i, datetime(2024, 6, 2, 9, (i * 7) % 11), None,
+             _payload(order_id=None if i % 13 == 0 else f"H{i % 6}", quantity=i % 3, unit_price=1.5,
+                      total_price=1.5 * (i % 3) + (i % 2), region="Asia Pacific",
+                      order_timestamp="2024-06-01"))
+            for i in range(30)]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    for i, part in enumerate([df.where("msg_offset < 12"), df.where("msg_offset >= 8")]):
+        part.write.parquet(f"{folder}/w{i}")
+        stream_to_history(spark.readStream.schema(df.schema).parquet(f"{folder}/*"), root, ckpt,
+                          available_now=True).awaitTermination()
+    want = build_silver(decode_order_messages(df).select(*ORDER_COLUMNS))
+    assert sorted(silver_from_history(spark, root).collect(), key=repr) == sorted(want.collect(), key=repr)
