@@ -10,6 +10,8 @@ from decimal import Decimal
 
 import pytest
 
+from ordertide.operators.silver import build_silver
+from ordertide.schemas import ORDER_SCHEMA
 from ordertide.session import build_session
 
 
@@ -40,6 +42,34 @@ def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+# The hand-worked orders: t1 is earlier than t2; order times are midnight of the event date.
+T1 = datetime(2024, 2, 1, 8, 0, 0)
+T2 = datetime(2024, 2, 2, 8, 0, 0)
+
+
+def _order(oid, cid, pid, name, qty, unit, total, region, day, ingested):
+    d = date.fromisoformat(day)
+    return (oid, cid, pid, name, qty, unit, total, region, datetime(d.year, d.month, d.day), d, ingested)
+
+
+@pytest.fixture(scope="session")
+def bronze(spark):
+    rows = [
+        _order("o1", "c1", "p1", "Widget", 2, 10.0, 20.0, "Europe", "2024-01-01", T1),
+        _order("o1", "c1", "p1", "Widget", 3, 10.0, 30.0, "Europe", "2024-01-01", T2),
+        _order("o2", "c1", "p2", None, 1, 30.0, 99.0, "Europe", "2024-01-01", T1),
+        _order("o3", "c1", "p1", "Widget", None, 10.0, 50.0, "Europe", "2024-01-31", T1),
+        _order(None, "c2", "p1", "Widget", 1, 10.0, 10.0, None, "2024-01-01", T1),
+        _order(None, "c3", "p3", "Gadget", 4, 5.0, 20.0, None, "2024-01-01", T2),
+    ]
+    return spark.createDataFrame(rows, ORDER_SCHEMA)
+
+
+@pytest.fixture(scope="session")
+def silver(bronze):
+    return build_silver(bronze).cache()
+
+
 def _norm(v):
     if isinstance(v, Decimal):
         return float(v)

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from ordertide.operators import quality
 from ordertide.operators.silver import build_silver
-from tests.test_order_cases import bronze, silver  # noqa: F401  (shared fixtures)
 
 
-def test_stats_and_anomalies(silver):  # noqa: F811
+def test_stats_and_anomalies(silver):
     stats = quality.order_stats(silver).first()
     assert stats["total_records"] == 4
     assert stats["avg_price"] == pytest.approx(20.0)
@@ -21,7 +20,7 @@ def test_stats_and_anomalies(silver):  # noqa: F811
     assert anomalies == ["o3"]
 
 
-def test_only_region_check_fails(silver):  # noqa: F811
+def test_only_region_check_fails(silver):
     checks = quality.standard_checks(silver)
     failed = [(r["check"], r["failed_pct"]) for r in checks.where("status = 'FAIL'").collect()]
     assert failed == [("valid_region", 25.0)]
@@ -30,7 +29,7 @@ def test_only_region_check_fails(silver):  # noqa: F811
     assert score["dq_score"] == pytest.approx(92.857, abs=1e-3)
 
 
-def test_report_and_alert(silver):  # noqa: F811
+def test_report_and_alert(silver):
     report = quality.dq_report(silver, "silver.orders", datetime(2024, 3, 1, 12, 30, 5))
     row = report.first()
     assert row["report_id"] == "dq_report_20240301_123005"
@@ -40,14 +39,14 @@ def test_report_and_alert(silver):  # noqa: F811
     assert alert["low_score"] and not alert["many_anomalies"]
 
 
-def test_empty_table_has_zero_failures(spark, silver):  # noqa: F811
+def test_empty_table_has_zero_failures(spark, silver):
     empty = silver.limit(0)
     checks = quality.null_checks(empty).collect()
     assert all(r["failed_pct"] == 0.0 and r["status"] == "PASS" for r in checks)
     assert quality.order_stats(empty).first()["avg_price"] is None
 
 
-def test_constraints(spark, silver):  # noqa: F811
+def test_constraints(spark, silver):
     got = {r["constraint_name"]: r["violations"] for r in quality.check_constraints(silver).collect()}
     assert got == {"positive_price": 1, "positive_quantity": 1}
     bad = spark.createDataFrame([(-1, 10.0, -10.0)], "quantity long, unit_price double, total_price double")
@@ -87,7 +86,7 @@ def test_drift_matches_brute_force(spark):
     assert all(r["distance"] is None and not r["drifted"] for r in empty)
 
 
-def test_profile_counts(silver):  # noqa: F811
+def test_profile_counts(silver):
     prof = {(r["event_date"].isoformat(), r["column_name"]): r for r in quality.profile_table(silver).collect()}
     q = prof[("2024-01-01", "quantity")]
     assert (q["row_count"], q["null_count"], q["min_value"], q["max_value"]) == (3, 0, 1.0, 4.0)
@@ -95,11 +94,11 @@ def test_profile_counts(silver):  # noqa: F811
     assert prof[("2024-01-01", "region")]["mean"] is None
 
 
-def test_build_silver_keeps_all_columns(bronze):  # noqa: F811
+def test_build_silver_keeps_all_columns(bronze):
     assert build_silver(bronze).columns[:3] == ["order_id", "customer_id", "product_id"]
 
 
-def test_rule_review_agrees_with_anomaly_rules(silver):  # noqa: F811
+def test_rule_review_agrees_with_anomaly_rules(silver):
     from ordertide.operators.retrieval import batch_generate
     stats = quality.order_stats(silver)
     prompts = quality.anomaly_review_prompts(quality.sample_rows(silver, 100), stats)
