@@ -126,3 +126,21 @@ def test_append_with_and_without_new_columns(spark):
     append_table(spark.createDataFrame([("b", 2, "x")], "k string, v long, extra string"), path, merge_schema=True)
     rows = {r["k"]: r for r in read_table(spark, path, merge_schema=True).collect()}
     assert rows["a"]["extra"] is None and rows["b"]["extra"] == "x"
+
+
+def test_dedup_and_upsert_are_idempotent(spark):
+    from hypothesis import given, settings, strategies as st
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 3), st.integers(0, 2)),
+                    min_size=1, max_size=12))
+    def check(rows):
+        df = spark.createDataFrame(rows, "k string, t long, v long")
+        once = dedup_latest(df, ["k"], ["t", "v"])
+        twice = dedup_latest(once, ["k"], ["t", "v"])
+        assert sorted(once.collect(), key=repr) == sorted(twice.collect(), key=repr)
+        keyed = once.where("k IS NOT NULL")
+        merged = upsert(keyed, keyed, ["k"])
+        assert sorted(merged.collect(), key=repr) == sorted(keyed.collect(), key=repr)
+
+    check()
