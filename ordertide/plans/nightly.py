@@ -21,9 +21,8 @@ def run_nightly(spark: SparkSession, data_dir: str, run_root: str) -> list[tuple
 
     Returns (table name, rows written) for the layer tables of this run.
     """
-    bronze_path = f"{run_root}/bronze"
-    bronze_from_landing(landed_orders(spark, data_dir)).write.mode("overwrite").parquet(bronze_path)
-    bronze = spark.read.parquet(bronze_path)
+    bronze = spark.read.parquet(tables.overwrite_table(bronze_from_landing(landed_orders(spark, data_dir)),
+                                                       f"{run_root}/bronze"))
 
     run = refresh_silver(spark, bronze, f"{run_root}/silver")
     log_silver_run(spark, run, f"{run_root}/silver_runs")
@@ -34,10 +33,9 @@ def run_nightly(spark: SparkSession, data_dir: str, run_root: str) -> list[tuple
     counts.update(write_gold(silver, f"{run_root}/gold"))
 
     customers = tables.load(spark, data_dir, "customer_accounts")
-    enriched_path = f"{run_root}/enriched_orders"
-    enrich.enrich_orders(silver, customers).write.mode("overwrite").parquet(enriched_path)
-    (enrich.enrichment_metrics(spark.read.parquet(enriched_path))
-     .write.mode("overwrite").parquet(f"{run_root}/enrichment_metrics"))
+    enriched_path = tables.overwrite_table(enrich.enrich_orders(silver, customers), f"{run_root}/enriched_orders")
+    tables.overwrite_table(enrich.enrichment_metrics(spark.read.parquet(enriched_path)),
+                           f"{run_root}/enrichment_metrics")
 
     run_at = bronze.agg(F.max("ingestion_timestamp")).first()[0]
     report = quality.dq_report(silver, "silver.orders", run_at)

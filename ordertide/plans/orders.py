@@ -185,7 +185,7 @@ def write_gold(silver: DataFrame, gold_root: str) -> dict[str, int]:
 def register_gold_views(spark: SparkSession, gold_root: str) -> None:
     """Session views named after the four gold tables."""
     for name in GOLD_TABLES:
-        spark.read.parquet(tables.table_path(gold_root, name)).createOrReplaceTempView(name)
+        tables.read_table(spark, tables.table_path(gold_root, name)).createOrReplaceTempView(name)
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,8 +242,8 @@ def register_views(spark: SparkSession, gold_root: str, database: str = "dashboa
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{gold_root}/_{database}'")
     for table in GOLD_TABLES:
         spark.sql(f"DROP TABLE IF EXISTS {database}.gold_{table}")
-        spark.sql(f"CREATE TABLE {database}.gold_{table} USING parquet "
-                  f"LOCATION '{tables.table_path(gold_root, table)}'")
+        location = tables.latest_path(spark, tables.table_path(gold_root, table))
+        spark.sql(f"CREATE TABLE {database}.gold_{table} USING parquet LOCATION '{location}'")
     for view, table in DASHBOARD_VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS SELECT * FROM {database}.gold_{table}")
     spark.sql(f"""CREATE OR REPLACE VIEW {database}.sales_total_revenue AS

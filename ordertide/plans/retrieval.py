@@ -42,11 +42,13 @@ def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_chunk_index(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Chunk and embed the knowledge base and replace the chunk table at ``path``."""
+    """Chunk and embed the knowledge base and replace the chunk table at ``path``.
+
+    Returns the path of the snapshot written.
+    """
     path = path or scratch_path(spark, "document_chunks")
     chunks = retrieval.chunk_documents(knowledge_base(spark, data_dir))
-    tables.overwrite_table(retrieval.embed_text(chunks, "content"), path)
-    return path
+    return tables.overwrite_table(retrieval.embed_text(chunks, "content"), path)
 
 
 def rag_index_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ordertide.operators.silver import add_ingest_metadata
 from ordertide.schemas import RAW_ORDER_SCHEMA
+from ordertide.sources import tables
 
 LANDED_AT_FIELD = "landed_at"
 
@@ -48,6 +49,8 @@ def bronze_from_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_bronze_batch(spark: SparkSession, path: str, bronze_path: str) -> DataFrame:
-    """Read all order files under ``path`` and replace the bronze table at ``bronze_path``."""
-    bronze_from_files(spark, path).write.mode("overwrite").parquet(bronze_path)
-    return spark.read.parquet(bronze_path)
+    """Read all order files under ``path`` and replace the bronze table at ``bronze_path``.
+
+    The replacement is a new complete snapshot; the rows returned are the ones written.
+    """
+    return spark.read.parquet(tables.overwrite_table(bronze_from_files(spark, path), bronze_path))

@@ -9,6 +9,8 @@ upserts and rewrites a safe switch-over without a table format.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.sources import fs
@@ -26,21 +28,29 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path_or_name: str, merge_schema: bool = False) -> DataFrame:
-    """Scan a table by path (anything with a '/' or a scheme) or by catalog name."""
+    """Scan a table by path (anything with a '/' or a scheme) or by catalog name.
+
+    A path holding versioned snapshots reads its newest complete snapshot.
+    """
     if "/" in path_or_name or ":" in path_or_name:
+        path = latest_path(spark, path_or_name) or path_or_name
         reader = spark.read
         if merge_schema:
             reader = reader.option("mergeSchema", "true")
-        return reader.parquet(path_or_name)
+        return reader.parquet(path)
     return spark.table(path_or_name)
 
 
-def overwrite_table(df: DataFrame, target: str) -> None:
-    """Replace the rows and schema of a table given by path or catalog name."""
+def overwrite_table(df: DataFrame, target: str) -> str:
+    """Replace the rows and schema of a table given by path or catalog name.
+
+    A path table gets a new complete snapshot that readers switch to; earlier
+    snapshots are left in place. Returns the path read from now on (or the name).
+    """
     if "/" in target or ":" in target:
-        df.write.mode("overwrite").parquet(target)
-    else:
-        df.write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(target)
+        return write_new_version(df, target)
+    df.write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(target)
+    return target
 
 
 def append_table(df: DataFrame, target: str, merge_schema: bool = False) -> None:
@@ -69,27 +79,39 @@ def write_partitioned(df: DataFrame, target: str, by: str = "event_date") -> Non
     The rebalance hint lets adaptive execution split a value holding many rows
     over several tasks and files instead of funnelling it through one task.
     """
-    df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(target)
+    df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(target)
 
 
 def _version_name(n: int) -> str:
     return f"{_VERSION_PREFIX}{n:08d}"
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the complete snapshots of a versioned table, ascending."""
-    out = []
+def _complete(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version number to folder name of every complete snapshot."""
+    out: dict[int, str] = {}
     for name in fs.list_dirs(spark, root):
-        if name.startswith(_VERSION_PREFIX) and name[1:].isdigit():
+        number = name[1:].split(".", 1)[0]
+        if name.startswith(_VERSION_PREFIX) and number.isdigit():
             if fs.exists(spark, f"{root}/{name}/_SUCCESS"):
-                out.append(int(name[1:]))
-    return sorted(out)
+                out.setdefault(int(number), name)
+    return out
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete snapshots of a versioned table, ascending."""
+    return sorted(_complete(spark, root))
+
+
+def version_path(spark: SparkSession, root: str, version: int) -> str | None:
+    """Path of the complete snapshot ``version``, or None."""
+    name = _complete(spark, root).get(version)
+    return f"{root}/{name}" if name else None
 
 
 def latest_path(spark: SparkSession, root: str) -> str | None:
     """Path of the newest complete snapshot, or None when the table does not exist."""
-    found = versions(spark, root)
-    return f"{root}/{_version_name(found[-1])}" if found else None
+    done = _complete(spark, root)
+    return f"{root}/{done[max(done)]}" if done else None
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
@@ -97,11 +119,23 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
+def fresh_version_path(spark: SparkSession, root: str, version: int) -> str:
+    """A folder for snapshot ``version`` that no earlier attempt has used.
+
+    An attempt that failed half-way leaves a folder without ``_SUCCESS``; it is
+    left alone and the new attempt writes beside it.
+    """
+    path = f"{root}/{_version_name(version)}"
+    if fs.exists(spark, path):
+        path = f"{path}.{uuid.uuid4().hex[:8]}"
+    return path
+
+
 def write_new_version(df: DataFrame, root: str, num_files: int | None = None) -> str:
     """Write ``df`` as the next snapshot of a versioned table and return its path."""
     spark = df.sparkSession
     found = versions(spark, root)
-    path = f"{root}/{_version_name((found[-1] if found else 0) + 1)}"
+    path = fresh_version_path(spark, root, (found[-1] if found else 0) + 1)
     out = df.repartition(num_files) if num_files else df
     out.write.mode("errorifexists").parquet(path)
     return path

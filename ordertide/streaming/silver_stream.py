@@ -8,16 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertide.operators.silver import DEDUP_TIE_BREAK, build_silver, dedup_latest
 from ordertide.operators.upsert import upsert
 from ordertide.schemas import ORDER_COLUMNS
-from ordertide.sources import fs, tables
+from ordertide.sources import tables
 from ordertide.sources.messages import decode_order_messages
 
 NEWER_BY = ["ingestion_timestamp"] + DEDUP_TIE_BREAK
 
 
-def _version_path(root: str, batch_id: int) -> str:
-    return f"{root}/v{batch_id + 1:08d}"
-
-
 def upsert_batch(spark: SparkSession, silver_root: str, batch: DataFrame, batch_id: int) -> bool:
     """Clean one batch of messages and merge it into silver as snapshot ``batch_id + 1``.
 
@@ -26,14 +22,14 @@ def upsert_batch(spark: SparkSession, silver_root: str, batch: DataFrame, batch_
     snapshot is already complete is skipped, which makes replays after a
     restart harmless. Returns whether the batch was applied.
     """
-    path = _version_path(silver_root, batch_id)
-    if fs.exists(spark, f"{path}/_SUCCESS"):
+    version = batch_id + 1
+    if tables.version_path(spark, silver_root, version):
         return False
-    earlier = [v for v in tables.versions(spark, silver_root) if v <= batch_id]
-    target = spark.read.parquet(f"{silver_root}/v{earlier[-1]:08d}") if earlier else None
+    earlier = [v for v in tables.versions(spark, silver_root) if v < version]
+    target = spark.read.parquet(tables.version_path(spark, silver_root, earlier[-1])) if earlier else None
     cleaned = build_silver(decode_order_messages(batch).select(*ORDER_COLUMNS))
     merged = upsert(target, cleaned, ["order_id"], newer_by=NEWER_BY)
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(tables.fresh_version_path(spark, silver_root, version))
     return True
 
 
@@ -65,20 +61,15 @@ def read_silver(spark: SparkSession, silver_root: str) -> DataFrame | None:
 
 
 
-def _batch_path(history_root: str, batch_id: int) -> str:
-    return f"{history_root}/batch={batch_id:010d}"
-
-
 def append_batch_history(spark: SparkSession, history_root: str, batch: DataFrame, batch_id: int) -> bool:
     """Append one cleaned micro-batch to the history as its own folder; skip it if complete.
 
     Each batch costs a write of its own rows only. Returns whether it was written.
     """
-    path = _batch_path(history_root, batch_id)
-    if fs.exists(spark, f"{path}/_SUCCESS"):
+    if tables.version_path(spark, history_root, batch_id + 1):
         return False
     cleaned = build_silver(decode_order_messages(batch).select(*ORDER_COLUMNS))
-    cleaned.write.mode("overwrite").parquet(path)
+    cleaned.write.mode("errorifexists").parquet(tables.fresh_version_path(spark, history_root, batch_id + 1))
     return True
 
 
@@ -107,5 +98,6 @@ def stream_to_history(messages: DataFrame, history_root: str, checkpoint: str,
 
 def silver_from_history(spark: SparkSession, history_root: str) -> DataFrame:
     """Silver as the newest version of every order in the history (silver tie-break order)."""
-    history = spark.read.parquet(history_root).select(*ORDER_COLUMNS)
+    paths = [tables.version_path(spark, history_root, v) for v in tables.versions(spark, history_root)]
+    history = spark.read.parquet(*paths).select(*ORDER_COLUMNS)
     return dedup_latest(history, ["order_id"], NEWER_BY)

@@ -15,7 +15,7 @@ def _sorted(rows):
 
 
 def _rows(spark, root):
-    out = {name: _sorted(spark.read.parquet(f"{root}/{name}").collect()) for name in TABLES}
+    out = {name: _sorted(tables.read_table(spark, f"{root}/{name}").collect()) for name in TABLES}
     out["silver"] = _sorted(tables.read_latest(spark, f"{root}/silver").collect())
     return out
 
