@@ -144,3 +144,20 @@ def test_dedup_and_upsert_are_idempotent(spark):
         assert sorted(merged.collect(), key=repr) == sorted(keyed.collect(), key=repr)
 
     check()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    from ordertide.plans import orders
+
+    def snapshot():
+        silver = orders.silver_orders(spark, sf0001)
+        rows = silver.select("order_id", "event_date", F.unix_micros("order_timestamp").alias("t"),
+                             F.unix_micros("ingestion_timestamp").alias("i")).collect()
+        return sorted(rows, key=repr)
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
