@@ -193,6 +193,12 @@ def profile_table(df: DataFrame, slice_by: str = "event_date",
     )
 
 
+def _column_names(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per column name, built from literals."""
+    return (df.sparkSession.range(1)
+            .select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")))
+
+
 def _ks_distances(base: DataFrame, current: DataFrame, columns: list[str]) -> DataFrame:
     """Largest gap between the two empirical CDFs of each column (NULLs left out).
 
@@ -219,8 +225,7 @@ def _ks_distances(base: DataFrame, current: DataFrame, columns: list[str]) -> Da
             .groupBy("column_name", "tb", "tc")
             .agg(F.max(F.abs(F.try_divide(F.col("nb_cum") - F.col("ob"), F.col("tb"))
                              - F.try_divide(F.col("nc_cum") - F.col("oc"), F.col("tc")))).alias("d")))
-    names = base.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(gaps, "column_name", "left").select(
+    return _column_names(base, columns).join(gaps, "column_name", "left").select(
         "column_name", F.when((F.col("tb") > 0) & (F.col("tc") > 0), F.col("d")).alias("distance"))
 
 
@@ -242,8 +247,7 @@ def _tv_distances(base: DataFrame, current: DataFrame, columns: list[str]) -> Da
             .groupBy("column_name", "tb", "tc")
             .agg(F.sum(F.abs(F.try_divide(F.col("nb"), F.col("tb"))
                              - F.try_divide(F.col("nc"), F.col("tc")))).alias("s")))
-    names = base.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(dist, "column_name", "left").select(
+    return _column_names(base, columns).join(dist, "column_name", "left").select(
         "column_name", F.when((F.col("tb") > 0) & (F.col("tc") > 0), F.col("s") / 2).alias("distance"))
 
 

@@ -108,9 +108,11 @@ def file_stats(spark: SparkSession, path: str) -> DataFrame:
     This reads the file listing only, never the data.
     """
     sizes = [size for _, size in _all_files(spark, path)]
-    return spark.createDataFrame(
-        [(path, len(sizes), sum(sizes), min(sizes) if sizes else None, max(sizes) if sizes else None)],
-        "table_path string, file_count long, total_bytes long, min_file_bytes long, max_file_bytes long")
+    return spark.range(1).select(
+        F.lit(path).alias("table_path"), F.lit(len(sizes)).cast("long").alias("file_count"),
+        F.lit(sum(sizes)).cast("long").alias("total_bytes"),
+        F.lit(min(sizes) if sizes else None).cast("long").alias("min_file_bytes"),
+        F.lit(max(sizes) if sizes else None).cast("long").alias("max_file_bytes"))
 
 
 def compact_table(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1024 * 1024) -> str:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ordertide.operators import enrich, quality, upkeep
-from ordertide.plans.orders import (bronze_from_landing, landed_orders, log_silver_run, refresh_silver,
-                                    write_gold)
+from ordertide.plans.orders import (bronze_from_landing, counts_frame, landed_orders, log_silver_run,
+                                    refresh_silver, write_gold)
 from ordertide.session import scratch_path
 from ordertide.sources import fs, tables
 
@@ -58,5 +58,4 @@ def run_nightly(spark: SparkSession, data_dir: str, run_root: str) -> list[tuple
 
 def nightly_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly job into a fresh run folder; rows per layer table."""
-    rows = run_nightly(spark, data_dir, scratch_path(spark, "nightly"))
-    return spark.createDataFrame(rows, "table_name string, row_count long")
+    return counts_frame(spark, dict(run_nightly(spark, data_dir, scratch_path(spark, "nightly"))))

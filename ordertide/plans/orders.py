@@ -16,6 +16,14 @@ from ordertide.sources import tables
 GOLD_TABLES = ("daily_revenue", "top_products", "customer_ltv", "regional_performance")
 
 
+def counts_frame(spark: SparkSession, counts: dict, name_col: str = "table_name",
+                 count_col: str = "row_count") -> DataFrame:
+    """A small (name, count) table built from literals in the JVM, one row per entry."""
+    rows = [F.struct(F.lit(str(k)).alias(name_col), F.lit(int(v)).cast("long").alias(count_col))
+            for k, v in counts.items()]
+    return spark.range(1).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
 def landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed order records, one row per record as it arrived."""
     return tables.load(spark, data_dir, "order_landing")
@@ -66,11 +74,12 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_silver_run(spark: SparkSession, result: dict, log_path: str) -> None:
     """Append one run-log row: snapshot written, rows before and after dedup, invalid totals."""
-    spark.createDataFrame(
-        [(result["path"], int(result["silver_before_dedup"]), int(result["silver"]),
-          int(result["invalid_prices"]))],
-        "snapshot string, rows_before_dedup long, rows_after_dedup long, invalid_prices long",
-    ).write.mode("append").parquet(log_path)
+    (spark.range(1).select(
+        F.lit(result["path"]).alias("snapshot"),
+        F.lit(int(result["silver_before_dedup"])).cast("long").alias("rows_before_dedup"),
+        F.lit(int(result["silver"])).cast("long").alias("rows_after_dedup"),
+        F.lit(int(result["invalid_prices"])).cast("long").alias("invalid_prices"))
+     .write.mode("append").parquet(log_path))
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +203,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     gold_root = scratch_path(spark, "gold")
     counts = write_gold(silver, gold_root)
     register_gold_views(spark, gold_root)
-    return spark.createDataFrame([(k, int(v)) for k, v in counts.items()],
-                                 "table_name string, row_count long")
+    return counts_frame(spark, counts)
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,8 +216,7 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
               "silver_before_dedup": run["silver_before_dedup"],
               "silver": run["silver"], "invalid_prices": run["invalid_prices"]}
     counts.update(write_gold(silver, scratch_path(spark, "gold")))
-    return spark.createDataFrame([(k, int(v)) for k, v in counts.items()],
-                                 "table_name string, row_count long")
+    return counts_frame(spark, counts)
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ordertide.operators import training
+from ordertide.plans.orders import counts_frame
 from ordertide.session import scratch_path
 from ordertide.sources import tables
 
@@ -44,7 +45,7 @@ def finetune_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
     run = (training.label_distribution(tickets)
            .withColumn("skipped_tickets", F.lit(skipped.get.get("skipped_tickets", 0)).cast("long")))
     run.write.parquet(f"{root}/label_distribution")
-    return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "split string, example_count long")
+    return counts_frame(spark, counts, "split", "example_count")
 
 
 def ticket_triage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
