@@ -106,3 +106,15 @@ def test_rule_review_agrees_with_anomaly_rules(silver):
     flagged = sorted(r["order_id"] for r in findings.where("verdict = 'anomaly'").collect())
     assert flagged == sorted(r["order_id"] for r in quality.detect_anomalies(silver, stats).collect())
     assert findings.where("verdict = 'ok'").count() == 3
+
+
+def test_approx_distinct_customers_within_bounds(spark, sf001):
+    from ordertide.plans import orders
+    approx = {r["region"]: r["approx_customers"] for r in orders.approx_distinct_customers(spark, sf001).collect()}
+    exact = {r["region"]: r["distinct_customers"] for r in orders.regional_performance(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    for region, n in exact.items():
+        if n <= 100:
+            assert approx[region] == n
+        else:
+            assert abs(approx[region] - n) <= 0.1 * n
