@@ -118,3 +118,22 @@ def test_approx_distinct_customers_within_bounds(spark, sf001):
             assert approx[region] == n
         else:
             assert abs(approx[region] - n) <= 0.1 * n
+
+
+def test_latency_percentiles_rank_bound(spark, sf001):
+    from ordertide.plans import quality as jobs
+    requests = jobs.serving_requests(spark, sf001)
+    ok = requests.where("status = 'success' AND latency IS NOT NULL").select("endpoint", "latency").collect()
+    by_endpoint = {}
+    for r in ok:
+        by_endpoint.setdefault(r["endpoint"], []).append(r["latency"])
+    for row in jobs.latency_percentiles(spark, sf001).collect():
+        values = sorted(by_endpoint[row["endpoint"]])
+        n = len(values)
+        assert row["request_count"] == n
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            v = row[col]
+            assert v in values
+            lo, hi = values.index(v) + 1, n - values[::-1].index(v)
+            target = q * n
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n
