@@ -114,3 +114,25 @@ def test_skewed_keys(spark):
 def test_expire_drops_superseded_old_rows(history):
     kept = upkeep.expire_versions(history, datetime(2024, 2, 1), retain_hours=24)
     assert sorted((r["order_id"], r["_version"]) for r in kept.collect()) == [("a", 4), ("b", 1), ("c", 3)]
+
+
+def test_json_export_round_trips_daily_revenue(spark, sf0001):
+    from ordertide.operators import gold
+    from ordertide.plans import upkeep as jobs
+    back = jobs.gold_json_export(spark, sf0001)
+    assert dict(back.dtypes)["event_date"] == "string" and dict(back.dtypes)["order_count"] == "bigint"
+    want = gold.daily_revenue(silver_orders(spark, sf0001)).withColumn(
+        "event_date", F.date_format("event_date", "yyyy-MM-dd"))
+    assert sorted(back.collect(), key=repr) == sorted(want.select(*back.columns).collect(), key=repr)
+
+
+def test_dashboard_views_cover_whole_tables(spark, sf0001):
+    from ordertide.operators import gold
+    from ordertide.plans import orders as jobs
+    sizes = {r["view_name"]: r["row_count"] for r in jobs.dashboard_views(spark, sf0001).collect()}
+    silver = silver_orders(spark, sf0001)
+    assert sizes["sales_daily_revenue"] == gold.daily_revenue(silver).count()
+    assert sizes["sales_top_products"] == gold.top_products(silver).count()
+    assert sizes["sales_total_revenue"] == 1
+    total = spark.table("dashboard.sales_total_revenue").first()["total_revenue"]
+    assert total == pytest.approx(silver.agg(F.sum("total_price")).first()[0])
