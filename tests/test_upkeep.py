@@ -136,3 +136,12 @@ def test_dashboard_views_cover_whole_tables(spark, sf0001):
     assert sizes["sales_total_revenue"] == 1
     total = spark.table("dashboard.sales_total_revenue").first()["total_revenue"]
     assert total == pytest.approx(silver.agg(F.sum("total_price")).first()[0])
+
+
+def test_salted_enrichment_equals_plain_enrichment(spark, sf0001):
+    from ordertide.plans import enrichment as jobs
+    plain = jobs.enriched_orders(spark, sf0001)
+    for buckets in (3, 16):
+        salted = jobs.salted_customer_join(spark, sf0001, buckets)
+        assert salted.columns == plain.columns
+        assert sorted(salted.collect(), key=repr) == sorted(plain.collect(), key=repr)
