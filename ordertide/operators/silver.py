@@ -77,7 +77,7 @@ def dedup_latest(df: DataFrame, keys: list[str] | None = None,
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def calculated_total(orders: DataFrame | None = None) -> Column:
+def calculated_total() -> Column:
     """quantity × unit_price in double arithmetic."""
     return F.col("quantity").cast("double") * F.col("unit_price")
 
@@ -116,17 +116,3 @@ def build_silver(bronze: DataFrame, tolerance: float = 0.0,
             .transform(lambda df: flag_price_mismatch(df, tolerance))
             .transform(repair_total_price)
             .select(*extra, *ORDER_COLUMNS))
-
-
-def silver_counts(bronze: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    """One row: bronze rows, rows after dedup and rows with an invalid total before repair.
-
-    These are the run-log figures of a silver refresh, computed in one pass.
-    """
-    deduped = (bronze.transform(fill_defaults).transform(cast_order_types)
-               .transform(dedup_latest)
-               .transform(lambda df: flag_price_mismatch(df, tolerance)))
-    after = deduped.agg(F.count(F.lit(1)).alias("silver"),
-                        F.count_if(~F.col("price_valid")).alias("invalid_prices"))
-    before = bronze.agg(F.count(F.lit(1)).alias("silver_before_dedup"))
-    return before.crossJoin(after)

@@ -86,11 +86,6 @@ def extra_payload_fields(messages: DataFrame) -> list[str]:
     return [r["col"] for r in keys if r["col"] is not None]
 
 
-def order_messages_as_raw(decoded: DataFrame) -> DataFrame:
-    """Decoded messages reduced to bronze order columns (topic position dropped)."""
-    return decoded.select(*ORDER_COLUMNS)
-
-
 def kafka_order_messages(spark, bootstrap_servers: str, topic: str = "orders",
                          starting_offsets: str = "earliest") -> DataFrame:
     """The ``orders`` topic as a stream in the message shape used here.
