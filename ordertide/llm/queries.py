@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ordertide.llm import bpe, chat_format, line_dedup, quality_rules
+from ordertide.llm import bpe, chat_format, decontamination, line_dedup, near_duplicates, personal_data, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,47 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     return turns.select("conv_id", F.size("turns").cast("long").alias("n_turns"), _digest(lines).alias("turns_sha256"),
                         F.length("loss").cast("long").alias("loss_chars"), _digest(F.col("loss")).alias("loss_sha256"),
                         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels; the rest is held out to measure it."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    index = toxicity.fit_examples(docs, _table(spark, sf_dir, "labels").filter(~held_out))
+    score = F.col("toxicity.score")
+    return (toxicity.score_toxicity(docs, index)
+            .select("doc_id", held_out.alias("held_out"), score.alias("score"),
+                    F.when(score >= 0.5, 1).otherwise(0).alias("predicted"), "toxicity.evidence"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, the benchmark items that it contains and how much of them."""
+    found = decontamination.find_contamination(_table(spark, sf_dir, "documents").select("doc_id", "text"),
+                                               _table(spark, sf_dir, "benchmark"))
+    items = F.col("benchmark_items")
+    return found.select("doc_id", (F.size(items) > 0).alias("contaminated"),
+                        F.coalesce(F.array_max(F.transform(items, lambda m: m["coverage"])), F.lit(0.0)).alias("coverage"),
+                        F.array_sort(F.transform(items, lambda m: m["item_id"])).alias("item_ids"))
+
+
+def personal_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data per document: counts and a digest of the certain spans, and all spans as text."""
+    found = personal_data.find_personal_data(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["certain"] & (s["kind"] == kind))).cast("long")
+
+    certain = F.filter("spans", lambda s: s["certain"])
+    counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, _digest(listed(certain)).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shingles per document and the smallest document that links of near duplicates lead to."""
+    found = near_duplicates.link_near_duplicates(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "near_duplicates.n_shingles", "near_duplicates.component_id")

@@ -74,9 +74,13 @@ class Words:
     ends: np.ndarray
     rows: np.ndarray
 
+    def hashes(self) -> SpanHashes:
+        """Hashes of spans of bytes."""
+        return SpanHashes(_BYTE_CODES[self.data])
+
     def codes(self) -> np.ndarray:
         """One 64-bit hash per word."""
-        return SpanHashes(_BYTE_CODES[self.data])(self.starts, self.ends)
+        return self.hashes()(self.starts, self.ends)
 
     def row_ends(self) -> np.ndarray:
         """For each word, the index after the last word of its row."""
