@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ordertide.llm import bpe, chat_format, decontamination, line_dedup, near_duplicates, personal_data, quality_rules, toxicity
+from ordertide.llm import bpe, chat_format, decontamination, line_dedup, near_duplicates, personal_data, quality_rules, substring_dedup, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -104,3 +104,10 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shingles per document and the smallest document that links of near duplicates lead to."""
     found = near_duplicates.link_near_duplicates(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "near_duplicates.n_shingles", "near_duplicates.component_id")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words per document, how many of them stand in passages that occur elsewhere, and a digest of the others."""
+    kept = substring_dedup.remove_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "substring_dedup.n_words", "substring_dedup.n_removed",
+                       _digest(F.col("text")).alias("kept_sha256"))
