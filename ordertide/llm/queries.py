@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ordertide.llm import bpe, chat_format, decontamination, line_dedup, near_duplicates, personal_data, quality_rules, substring_dedup, toxicity
+from ordertide.llm import (bpe, chat_format, decontamination, language_model, line_dedup, near_duplicates,
+                           personal_data, quality_rules, substring_dedup, toxicity)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -111,3 +112,13 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept = substring_dedup.remove_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "substring_dedup.n_words", "substring_dedup.n_removed",
                        _digest(F.col("text")).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document, learnt from nine tenths of them; the rest is held out to measure it."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    model, counts = language_model.fit_model(docs.filter(~held_out))
+    return language_model.score_texts(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
