@@ -5,7 +5,7 @@ their first shingles in a common order (about a quarter of each set), so classes
 the blocks of those shingles; frequent shingles come last in the order, which keeps blocks
 small. Within a block the classes are points: shingles are hashed into groups and the group
 sizes are coordinates. An R-tree over the points bounds the overlap of two sets by the sum
-of the coordinate minima, and only pairs above the bound are compared shingle by shingle.
+of the coordinate minima, and only pairs above the bound that meet in enough blocks are compared shingle by shingle.
 Classes that a first cheap round of links has already joined are not compared again, so a
 large group of near copies costs a few comparisons for each member, not for each pair.
 """
@@ -136,22 +136,26 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``set, size, shingles, point`` of each text."""
+    """``set, shingles`` of each text."""
     def work(piece: pa.RecordBatch) -> pa.RecordBatch:
         codes, bounds = _shingles(scan(piece.column("text"), lower=True), size)
-        sizes = np.diff(bounds)
-        cells = np.repeat(np.arange(len(sizes)), sizes) * GROUPS + (codes % np.uint64(GROUPS)).astype(int)
-        points = np.bincount(cells, minlength=len(sizes) * GROUPS).astype(np.int32).reshape(-1, GROUPS)
-        return pa.record_batch([pa.array(_set_ids(codes, bounds)), pa.array(sizes),
-                                pa.array([codes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
-                                pa.array([p.tobytes() for p in points], pa.binary())],
-                               ["set", "size", "shingles", "point"])
+        packed = pa.array([codes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+        return pa.record_batch([pa.array(_set_ids(codes, bounds)), packed], ["set", "shingles"])
 
-    return map_pieces(docs, work, "set long, size long, shingles binary, point binary")
+    return map_pieces(docs, work, "set long, shingles binary")
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough."""
+def _verify(pairs: DataFrame, docs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of sets that are similar enough. Only texts of sets in pairs are read again."""
+    spark = docs.sparkSession
+    pairs = _table(spark, pairs, "candidates")
+    ids = pairs.select(F.col("a").alias("set")).unionAll(pairs.select("b")).distinct()
+    wanted = (rows.join(ids, "set").groupBy("set").agg(F.min(F.struct("doc_id", "key")).alias("row"))
+              .select(F.col("row.doc_id").alias("_id"), F.col("row.key").alias("_key")))
+    texts = docs.select("doc_id", "text").join(
+        wanted, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left_semi")
+    sets = _table(spark, _full_sets(texts.select("text"), size).dropDuplicates(["set"]), "full-sets")
+
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
@@ -161,13 +165,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(100 * shared >= percent * (len(a) + len(b) - shared))
         return pa.array(out, pa.bool_())
 
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("set").alias(name), F.col("size").alias(f"{name}_size"),
-                           F.col("shingles").alias(f"{name}_shingles"))
-
-    sized = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
-    return (pairs.join(side("a"), "a").join(side("b"), "b").filter(sized)
-            .filter(similar("a_shingles", "b_shingles")).select("a", "b"))
+    left, right = (sets.select(F.col("set").alias(n), F.col("shingles").alias(f"{n}_shingles")) for n in "ab")
+    return pairs.join(left, "a").join(right, "b").filter(similar("a_shingles", "b_shingles")).select("a", "b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -195,38 +194,75 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _block_pairs(percent: int):
-    """Streams blocks sorted by shingle: pairs of different components that may be similar enough."""
+    """Streams blocks sorted by shingle: pairs of different components whose points allow the similarity.
+
+    A pair is returned once for every block in which it meets.
+    """
+    def reaches(points: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        overlap = np.minimum(points[i], points[j]).sum(1, dtype=np.int64)
+        return (100 + percent) * overlap >= percent * (sizes[i] + sizes[j])
+
     def pairs(rows: pa.Table) -> pa.RecordBatch:
-        sets, sizes, parts = (rows.column(c).to_numpy() for c in ("set", "size", "component"))
+        shingle, sets, sizes, parts = (rows.column(c).to_numpy() for c in ("shingle", "set", "size", "component"))
         points = np.frombuffer(b"".join(rows.column("point").to_pylist()), np.int32).reshape(-1, GROUPS)
-        tree, left, right = PointTree(points, sizes), [], []
-        # Members of the largest component are found by the others, so they need no search of their own.
-        names, counts = np.unique(parts, return_counts=True)
-        main = names[counts.argmax()]
-        for i in np.flatnonzero(parts != main):
-            found = tree.search(points[i], sizes[i], percent)
-            found = found[(parts[found] != parts[i]) & ((parts[found] == main) | (sets[found] > sets[i]))]
-            left.append(np.minimum(sets[found], sets[i]))
-            right.append(np.maximum(sets[found], sets[i]))
-        return pa.record_batch([pa.array(np.concatenate(left or [sets[:0]])),
-                                pa.array(np.concatenate(right or [sets[:0]]))], ["a", "b"])
+        starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
+        counts = np.diff(np.r_[starts, len(shingle)])
+        small = np.repeat(counts <= LEAF, counts)
+        left, right = [np.zeros(0, int)], [np.zeros(0, int)]
+        for step in range(1, min(LEAF, int(counts.max()))):  # blocks of one leaf are compared side by side
+            i = np.flatnonzero((shingle[step:] == shingle[:-step]) & small[step:] & (parts[step:] != parts[:-step])
+                               & (100 * np.minimum(sizes[step:], sizes[:-step])
+                                  >= percent * np.maximum(sizes[step:], sizes[:-step])))
+            i = i[reaches(points, sizes, i, i + step)]
+            left.append(i)
+            right.append(i + step)
+        for start, count in zip(starts[counts > LEAF], counts[counts > LEAF]):
+            own = slice(start, start + count)
+            tree = PointTree(points[own], sizes[own])
+            # Members of the largest component are found by the others, so they need no search of their own.
+            names, members = np.unique(parts[own], return_counts=True)
+            main = names[members.argmax()]
+            for i in start + np.flatnonzero(parts[own] != main):
+                found = start + tree.search(points[i], sizes[i], percent)
+                found = found[(parts[found] != parts[i]) & ((parts[found] == main) | (sets[found] > sets[i]))]
+                left.append(np.full(len(found), i))
+                right.append(found)
+        i, j = np.concatenate(left), np.concatenate(right)
+        i, j = np.where(sets[i] < sets[j], i, j), np.where(sets[i] < sets[j], j, i)
+        return pa.record_batch([pa.array(x) for x in (sets[i], sets[j], sizes[i], sizes[j])],
+                               ["a", "b", "a_size", "b_size"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
+            if not batch.num_rows:
+                continue
             shingle = batch.column("shingle").to_numpy()
-            cuts = np.flatnonzero(shingle[1:] != shingle[:-1]) + 1
-            for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(shingle)]):
-                if held and held[-1].column("shingle")[0].as_py() != shingle[a]:
-                    yield pairs(pa.Table.from_batches(held))
-                    held = []
-                held.append(batch.slice(a, b - a))
+            cut = int(np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])[-1])  # the last block may go on
+            if held and (cut or held[-1].column("shingle")[0].as_py() != shingle[0]):
+                yield pairs(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                held = []
+            elif cut:
+                yield pairs(pa.Table.from_batches([batch.slice(0, cut)]))
+            held.append(batch.slice(cut))
         if held:
             yield pairs(pa.Table.from_batches(held))
 
     return run
 
 
+def _may_link(percent: int):
+    """Whether a pair that meets in ``n`` blocks can be similar, by the sizes of its sets.
+
+    Beyond its first shingles a set has too few left to make up for those that the pair lacks.
+    """
+    def share(size: str) -> str:
+        return f"({percent} * {size} + 99) div 100"
+
+    needed = f"({percent} * (a_size + b_size) + {99 + percent}) div {100 + percent}"
+    return F.expr(f"n >= {needed} - greatest({share('a_size')}, {share('b_size')}) + 1")
+
+
 def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
                          report: str = "near_duplicates") -> DataFrame:
     """Add a struct with ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
@@ -238,44 +274,44 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select("text")
-
     def sets_of(piece: pa.RecordBatch) -> pa.RecordBatch:
         codes, bounds = _shingles(scan(piece.column("text"), lower=True), shingle_words)
+        sizes = np.diff(bounds)
+        cells = np.repeat(np.arange(len(sizes)), sizes) * GROUPS + (codes % np.uint64(GROUPS)).astype(int)
+        points = np.bincount(cells, minlength=len(sizes) * GROUPS).astype(np.int32).reshape(-1, GROUPS)
         return pa.record_batch([piece.column("doc_id"), piece.column("key"), pa.array(_set_ids(codes, bounds)),
-                                pa.array(np.diff(bounds))], ["doc_id", "key", "set", "n_shingles"])
+                                pa.array(sizes), pa.array([p.tobytes() for p in points], pa.binary())],
+                               ["doc_id", "key", "set", "n_shingles", "point"])
 
     rows = _table(spark, map_pieces(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key().alias("key")),
-                                    sets_of, "doc_id long, key long, set long, n_shingles long"), "shingle-sets")
+                                    sets_of, "doc_id long, key long, set long, n_shingles long, point binary"), "shingle-sets")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Sorting by set as well splits the block of a shingle that very many sets share.
-    first = _first_shingles(texts, _frequent(docs, shingle_words), shingle_words, percent)
+    first = _first_shingles(docs.select("text"), _frequent(docs, shingle_words), shingle_words, percent)
     blocks = _table(spark, first.repartitionByRange(parts, "shingle", "set").sortWithinPartitions("shingle", "set")
                     .mapInArrow(_shared, "shingle long, set long"), "shingle-blocks")
 
-    # One text for each set that meets another one.
-    meeting = rows.join(blocks.select("set").distinct(), "set").groupBy("set").agg(F.min(F.struct("doc_id", "key")).alias("row"))
-    wanted = meeting.select(F.col("row.doc_id").alias("_id"), F.col("row.key").alias("_key"))
-    chosen = docs.select("doc_id", "text").join(
-        wanted, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left_semi")
-    sets = _table(spark, _full_sets(chosen.select("text"), shingle_words), "full-sets").dropDuplicates(["set"])
-
-    # A cheap round: each set is compared with the smallest set in three of its blocks.
+    # A cheap round: each set is compared with the smallest set in its first blocks, if it meets it there twice.
     few = (blocks.groupBy("set").agg(F.slice(F.sort_array(F.collect_list("shingle")), 1, 3).alias("few"))
            .select("set", F.explode("few").alias("shingle")))
     centres = few.groupBy("shingle").agg(F.min("set").alias("a"))
-    links = _table(spark, _verify(few.join(centres, "shingle").filter("a < set").select("a", F.col("set").alias("b"))
-                                  .distinct(), sets, percent), "first-links")
+    near = (few.join(centres, "shingle").filter("a < set").groupBy("a", F.col("set").alias("b")).count()
+            .filter("count > 1").select("a", "b"))
+    links = _table(spark, _verify(near, docs, rows, shingle_words, percent), "first-links")
     known = connected_components(links)
-    labelled = _table(spark, sets.select("set", "size", "point").join(known, F.col("set") == known.node, "left")
-                      .select("set", "size", "point", F.coalesce("component", "set").alias("component")), "points")
+
     # Blocks that lie within one component are done; the others are searched.
-    placed = blocks.join(labelled.select("set", "component"), "set")
+    placed = _table(spark, blocks.join(known, F.col("set") == known.node, "left")
+                    .select("shingle", "set", F.coalesce("component", "set").alias("component")), "placed-blocks")
     open_blocks = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .filter("low < high").select("shingle"))
-    candidates = (blocks.join(open_blocks, "shingle").join(labelled, "set").repartition(parts, "shingle")
-                  .sortWithinPartitions("shingle").mapInArrow(_block_pairs(percent), "a long, b long").distinct())
-    more = _table(spark, _verify(candidates, sets, percent), "more-links")
+    points = rows.groupBy("set").agg(F.min(F.struct(F.col("n_shingles").alias("size"), "point")).alias("at"))
+    candidates = (placed.join(open_blocks, "shingle").join(points, "set")
+                  .select("shingle", "set", "component", "at.size", "at.point")
+                  .repartition(parts, "shingle").sortWithinPartitions("shingle")
+                  .mapInArrow(_block_pairs(percent), "a long, b long, a_size long, b_size long")
+                  .groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("n")).filter(_may_link(percent)))
+    more = _table(spark, _verify(candidates.select("a", "b"), docs, rows, shingle_words, percent), "more-links")
     component = connected_components(links.unionAll(more))
 
     classes = rows.join(component, rows.set == component.node, "left").withColumn("class", F.coalesce("component", "set"))
