@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordertide.llm.words import SpanHashes, Words, free_name, map_pieces, scan, text_key
+from ordertide.llm.words import PIECE_BYTES, SpanHashes, Words, free_name, map_pieces, scan, text_key
 from ordertide.session import scratch_path, ship_package
 
 #: Coordinates of a point; more of them tell larger sets apart.
@@ -92,7 +92,7 @@ def _frequent(docs: DataFrame, size: int) -> np.ndarray:
         often = counts > max(3, piece.num_rows // 100)
         return pa.record_batch([pa.array(codes[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
-    top = (map_pieces(docs.select("text"), work, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = (map_pieces(docs.select("text"), work, "shingle long, n long", 4 * PIECE_BYTES).groupBy("shingle").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT).select("shingle").toPandas())
     return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
@@ -323,6 +323,9 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     names = {c: free_name(docs, f"_{c}") for c in found.columns}
     found = found.withColumnsRenamed(names)
     output = free_name(docs, report)
-    return (docs.join(found, F.col("doc_id").cast("long").eqNullSafe(F.col(names["doc_id"]))
-                      & (text_key() == F.col(names["key"])), "left")
-            .withColumn(output, F.col(names["found"])).drop(*names.values()))
+    # With the text's hash taken before the join, the text itself is only shuffled if the caller uses it.
+    own = free_name(docs, "_text_key")
+    return (docs.withColumn(own, text_key())
+            .join(found, F.col("doc_id").cast("long").eqNullSafe(F.col(names["doc_id"]))
+                  & (F.col(own) == F.col(names["key"])), "left")
+            .withColumn(output, F.col(names["found"])).drop(own, *names.values()))
