@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ordertide.session import ship_package
 
 #: Batches are worked through in pieces of about this many text bytes, which bounds a task's memory.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 #: True for bytes that separate words: the blank and \x09-\x0D.
 BLANKS = np.zeros(256, bool)
@@ -122,13 +122,14 @@ def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = PIECE_BYTES
         at, done = upto, total[upto - 1]
 
 
-def map_pieces(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_pieces(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
+               limit: int = PIECE_BYTES) -> DataFrame:
     """Apply ``work`` to every piece of the rows' ``text`` on the executors."""
     ship_package(df.sparkSession)
 
     def run(batches):
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, limit=limit):
                 yield work(piece)
 
     return df.mapInArrow(run, schema)
