@@ -28,9 +28,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id stays, once.
+    """Of each group of near duplicates the document with the smallest id stays.
 
-    Documents without words belong to no group and stay, as do those without an id.
+    Rows that repeat that document in full stay with it. Documents without words belong to no
+    group and stay, as do groups in which no document has an id.
     """
     report = free_name(docs, "near_duplicates")
     linked = near_duplicates.link_near_duplicates(docs, report=report)

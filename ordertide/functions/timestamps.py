@@ -8,10 +8,10 @@ from pyspark.sql import Column, functions as F
 # 'Z' or +hh:mm / -hh:mm offset. Digits are ASCII only.
 ISO_TIMESTAMP_REGEX = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
-_DATE_ONLY_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_HAS_ZONE_REGEX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_DATE_ONLY_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_HAS_ZONE_REGEX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def parse_iso_timestamp(text: Column) -> Column:
@@ -34,8 +34,9 @@ def utc_date(ts: Column) -> Column:
 
 
 def iso_utc_text(ts: Column) -> Column:
-    """ISO-8601 text with microseconds and offset, e.g. 2024-01-31T09:05:00.000000Z.
-
-    The offset follows the session time zone, which ordertide sessions pin to UTC.
-    """
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    """ISO-8601 text in UTC with microseconds, e.g. 2024-01-31T09:05:00.000000Z, in any session time zone."""
+    micros = F.pmod(F.unix_micros(ts), F.lit(86_400_000_000))
+    seconds = F.floor(micros / 1_000_000)
+    clock = F.format_string("T%02d:%02d:%02d.%06dZ", F.floor(seconds / 3600), F.floor(seconds / 60) % 60,
+                            seconds % 60, micros % 1_000_000)
+    return F.concat(utc_date(ts).cast("string"), clock)

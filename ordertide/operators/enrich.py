@@ -73,15 +73,15 @@ def skewed_keys(profile: DataFrame, factor: float = 2.0) -> DataFrame:
                     (F.col("row_count") / F.col("_mean")).alias("ratio")))
 
 
-def hot_keys(fact: DataFrame, key: str, factor: float = 2.0, max_keys: int = 1000) -> DataFrame:
-    """The heaviest skewed keys of ``fact``, at most ``max_keys`` of them (safe to broadcast).
+def hot_keys(fact: DataFrame, key: str) -> DataFrame:
+    """Keys that hold more rows than an average task of a shuffle.
 
-    Capping the list only limits which keys get spread; every other key still
-    joins normally, so the join result does not depend on it.
+    There are always fewer of them than shuffle partitions, so the list is safe to broadcast.
     """
-    skewed = skewed_keys(key_profile(fact.where(F.col(key).isNotNull()), key), factor)
-    return (skewed.orderBy(F.col("row_count").desc(), F.col(key).asc())
-            .limit(max_keys).select(key))
+    profile = key_profile(fact.where(F.col(key).isNotNull()), key)
+    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = profile.agg((F.sum("row_count") / tasks).alias("_share"))
+    return profile.crossJoin(F.broadcast(share)).where("row_count > _share").select(key)
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, buckets: int = 16,

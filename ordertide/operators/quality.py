@@ -54,6 +54,7 @@ def detect_anomalies(df: DataFrame, stats: DataFrame, sigmas: float = 3.0) -> Da
                                  F.col("stddev_price").alias("_sd")))
     high = F.col("total_price") > F.col("_mean") + F.lit(sigmas) * F.col("_sd")
     low = F.col("total_price") < F.greatest(F.lit(0.0), F.col("_mean") - F.lit(sigmas) * F.col("_sd"))
+    low = F.col("_sd").isNotNull() & low  # greatest() passes over nulls
     rule = (F.coalesce(high, F.lit(False)) | F.coalesce(low, F.lit(False))
             | F.coalesce(F.col("quantity") <= 0, F.lit(False))
             | F.coalesce(F.col("unit_price") <= 0, F.lit(False)))
@@ -152,7 +153,7 @@ def dq_report(silver: DataFrame, table_name: str = "silver.orders",
                         .alias("checks"))
     ts = F.lit(run_at).cast("timestamp")
     return (dq_score(checks).crossJoin(stats).crossJoin(anomalies).crossJoin(nested)
-            .select(F.concat(F.lit("dq_report_"), F.date_format(ts, "yyyyMMdd_HHmmss")).alias("report_id"),
+            .select(F.concat(F.lit("dq_report_"), F.translate(F.substring(iso_utc_text(ts), 1, 19), "T-:", "_")).alias("report_id"),
                     F.lit(table_name).alias("table_name"),
                     iso_utc_text(ts).alias("run_timestamp"),
                     F.col("total_records").cast("long").alias("total_records"),
@@ -356,5 +357,5 @@ def review_findings(responses: DataFrame, report_id: str) -> DataFrame:
                .otherwise(F.lit("unclear")))
     reason = F.trim(F.regexp_extract(resp, r"^[^:]*:\s*(.*)$", 1))
     return responses.select(F.lit(report_id).alias("report_id"), "order_id", verdict.alias("verdict"),
-                            reason.alias("reason"), F.substring(resp, 1, 500).alias("response"),
+                            reason.alias("reason"), resp.alias("response"),
                             "latency", "status")

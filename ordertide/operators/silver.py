@@ -50,7 +50,10 @@ def add_ingest_metadata(raw: DataFrame, ingested_at: Column | str | None = None)
 
 def fill_defaults(orders: DataFrame) -> DataFrame:
     """Replace missing ids, names, region, quantity and prices by fixed defaults."""
-    return orders.fillna(FILL_DEFAULTS)
+    # fillna would take NaN for missing in floating columns.
+    floating = {c for c, kind in orders.dtypes if kind in ("double", "float")} & set(FILL_DEFAULTS)
+    filled = {c: F.coalesce(F.col(c), F.lit(FILL_DEFAULTS[c])) for c in floating}
+    return orders.withColumns(filled).fillna({c: v for c, v in FILL_DEFAULTS.items() if c not in floating})
 
 
 def cast_order_types(orders: DataFrame) -> DataFrame:

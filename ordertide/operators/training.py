@@ -25,7 +25,7 @@ def parsed_conversation(conversation: Column) -> Column:
     """The messages of a conversation, or NULL unless it is a JSON array of role/text objects."""
     messages = F.from_json(conversation, CONVERSATION_TYPE)
     complete = F.forall(messages, lambda m: m.isNotNull() & m["role"].isNotNull() & m["text"].isNotNull())
-    is_array = F.trim(conversation).startswith("[")
+    is_array = conversation.rlike(r"^\s*\[")
     return F.when(is_array & complete, messages)
 
 

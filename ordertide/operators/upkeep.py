@@ -7,7 +7,6 @@ filters, windows and aggregates over it. Rewrites always go to a new folder.
 
 from __future__ import annotations
 
-import math
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -72,14 +71,6 @@ def expire_versions(history: DataFrame, now: datetime, retain_hours: int = 168,
     return recent.unionByName(dedup_latest(old, keys, ["_version"]))
 
 
-def append_batch(spark: SparkSession, history_root: str, batch: DataFrame, version: int,
-                 committed_at: datetime) -> None:
-    """Append one cleaned batch to the history with its version and commit time."""
-    (batch.withColumns({"_version": F.lit(version).cast("long"),
-                        "_committed_at": F.lit(committed_at).cast("timestamp")})
-     .write.mode("append").parquet(history_root))
-
-
 def constraint_report(batches: DataFrame, batch_col: str = "batch_date",
                       constraints: dict[str, Column] | None = None) -> DataFrame:
     """Per batch: rows, violations of each rule (NULL violates) and whether it is accepted."""
@@ -92,16 +83,6 @@ def constraint_report(batches: DataFrame, batch_col: str = "batch_date",
     return agg.withColumn("accepted", ok)
 
 
-def guarded_append(batch: DataFrame, target: str,
-                   constraints: dict[str, Column] | None = None) -> bool:
-    """Append ``batch`` to ``target`` only if no row breaks a rule; returns whether it did."""
-    counts = check_constraints(batch, constraints).where(F.col("violations") > 0).limit(1).collect()
-    if counts:
-        return False
-    batch.write.mode("append").parquet(target)
-    return True
-
-
 def file_stats(spark: SparkSession, path: str) -> DataFrame:
     """File count and bytes of a stored table (data files only, all sub-folders).
 
@@ -118,12 +99,12 @@ def file_stats(spark: SparkSession, path: str) -> DataFrame:
 def compact_table(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1024 * 1024) -> str:
     """Rewrite the table at ``src`` into ``dst`` as files of about ``target_bytes``.
 
-    The file count is the input size over the target, rounded up, so every file
-    but the last is close to the target. ``dst`` is written in full before
+    The file count is the input size over the target, rounded down, so no file
+    is smaller than the target unless the whole table is. ``dst`` is written in full before
     it is returned; readers switch to it afterwards.
     """
     total = sum(size for _, size in _all_files(spark, src))
-    n_files = max(1, math.ceil(total / target_bytes))
+    n_files = max(1, total // target_bytes)
     spark.read.parquet(src).repartition(n_files).write.mode("errorifexists").parquet(dst)
     return dst
 
@@ -186,4 +167,3 @@ def write_zordered(df: DataFrame, dst: str, cols: tuple[str, str] = ("region", "
                    n_files: int = 8) -> str:
     zorder_table(df, cols, n_files).write.mode("errorifexists").parquet(dst)
     return dst
-

@@ -51,7 +51,6 @@ ENRICHED_COLUMNS = (
     + [c for c in ORDER_COLUMNS if c not in ("order_id", "customer_id")]
 )
 
-HISTORY_COLUMNS = ORDER_COLUMNS + ["_version", "_committed_at"]
 
 # One row of a data-quality check.
 CHECK_SCHEMA = T.StructType([

@@ -4,13 +4,52 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 HEALTH_SCHEMA = ("batch_id long, batch_time timestamp, input_rows long, processed_rows long, "
                  "duration_ms long, max_event_time timestamp")
 
 
+class ProgressLog(StreamingQueryListener):
+    """Keeps every progress report of a session's queries; ``recentProgress`` forgets older ones.
+
+    Use as a context manager around the queries. ``wait`` returns once a query's last report is in.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.reports, self._ended = spark, [], {}
+
+    def __enter__(self) -> ProgressLog:
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.streams.removeListener(self)
+
+    def _end(self, run_id: str) -> Event:
+        return self._ended.setdefault(str(run_id), Event())
+
+    def wait(self, query: StreamingQuery, seconds: float = 60) -> None:
+        query.awaitTermination()
+        if not self._end(query.runId).wait(seconds):
+            raise TimeoutError("the query's last progress report did not arrive")
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.reports.append(event.progress)
+
+    def onQueryTerminated(self, event) -> None:
+        self._end(event.runId).set()
+
+
 def _ts(text: str | None) -> datetime | None:
     if not text:
         return None
@@ -35,8 +74,7 @@ def stream_health(spark: SparkSession, progress: list[dict], max_lag_minutes: fl
                   metric: str = "order_stream_health") -> DataFrame:
     """Rows, duration and lag per batch; lag = batch time - newest event time in the batch.
 
-    ``progress`` is a query's ``recentProgress`` (bounded by the number of
-    retained reports). ``lag_alert`` is true when the lag exceeds the limit.
+    ``progress`` holds the reports of a ``ProgressLog``, or a query's ``recentProgress``. ``lag_alert`` is true when the lag exceeds the limit.
     """
     df = spark.createDataFrame(progress_rows(progress, metric), HEALTH_SCHEMA)
     lag = (F.unix_micros("batch_time") - F.unix_micros("max_event_time")) / F.lit(60_000_000.0)

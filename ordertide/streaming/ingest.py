@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,11 +20,13 @@ def discover_schema(spark: SparkSession, path: str) -> T.StructType:
     declared = order_file_schema()
     try:
         seen = spark.read.json(path).schema
-    except Exception:
-        return declared
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
+        return declared  # nothing has landed yet
     names = set(declared.fieldNames())
     extra = [T.StructField(f.name, T.StringType()) for f in seen.fields
-             if f.name not in names and not f.name.startswith("_")]
+             if f.name not in names and f.name != "_corrupt_record"]
     return T.StructType(list(declared.fields) + extra)
 
 

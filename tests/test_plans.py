@@ -57,11 +57,13 @@ def test_small_dimension_is_broadcast_by_size(spark, sf001):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-def test_salted_join_broadcasts_only_the_bounded_hot_keys(spark, sf001):
-    fact = orders.silver_orders(spark, sf001)
-    dim = enrich.customer_dimension(enrichment.customer_accounts(spark, sf001))
-    opt = _optimized(enrich.salted_join(fact, dim, "customer_id", 8))
-    assert "GlobalLimit 1000" in opt
+def test_every_key_above_a_task_share_is_hot_and_they_are_fewer_than_partitions(spark):
+    # 3000 keys of 1 row, and 6 keys that each hold more than an average task's rows.
+    rows = [(f"k{i}",) for i in range(3000)] + [(f"hot{i}",) for i in range(6) for _ in range(5000)]
+    fact = spark.createDataFrame(rows, "customer_id string")
+    got = {r.customer_id for r in enrich.hot_keys(fact, "customer_id").collect()}
+    assert got == {f"hot{i}" for i in range(6)}
+    assert len(got) < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_guardrails_stay_in_the_jvm(spark, sf001):
