@@ -6,7 +6,7 @@ the blocks of those shingles; frequent shingles come last in the order, which ke
 small. Within a block the classes are points: shingles are hashed into groups and the group
 sizes are coordinates. An R-tree over the points bounds the overlap of two sets by the sum
 of the coordinate minima, and only pairs above the bound that meet in enough blocks are compared shingle by shingle.
-Classes that a first cheap round of links has already joined are not compared again, so a
+Classes that two cheap rounds of links have already joined are not compared again, so a
 large group of near copies costs a few comparisons for each member, not for each pair.
 """
 
@@ -25,6 +25,8 @@ from ordertide.session import scratch_path, ship_package
 GROUPS = 128
 #: Points in a leaf of the R-tree.
 LEAF = 64
+#: Neighbours that each set of a large block is compared with before the block is searched in full.
+NEAREST = 4
 #: Shingles that may be known as frequent. They only shape the common order, so results don't depend on them.
 MAX_FREQUENT = 1 << 16
 
@@ -193,10 +195,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _block_pairs(percent: int):
+def _block_pairs(percent: int, nearest: int | None = None):
     """Streams blocks sorted by shingle: pairs of different components whose points allow the similarity.
 
-    A pair is returned once for every block in which it meets.
+    A pair is returned once for every block in which it meets. With ``nearest``, each set of a
+    block of more than one leaf has only that many partners, those whose points are most alike.
     """
     def reaches(points: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         overlap = np.minimum(points[i], points[j]).sum(1, dtype=np.int64)
@@ -225,6 +228,9 @@ def _block_pairs(percent: int):
             for i in start + np.flatnonzero(parts[own] != main):
                 found = start + tree.search(points[i], sizes[i], percent)
                 found = found[(parts[found] != parts[i]) & ((parts[found] == main) | (sets[found] > sets[i]))]
+                if nearest is not None and len(found) > nearest:
+                    alike = np.minimum(points[found], points[i]).sum(1, dtype=np.int64) / (sizes[found] + sizes[i])
+                    found = found[np.lexsort((sets[found], -alike))[:nearest]]
                 left.append(np.full(len(found), i))
                 right.append(found)
         i, j = np.concatenate(left), np.concatenate(right)
@@ -298,19 +304,27 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     near = (few.join(centres, "shingle").filter("a < set").groupBy("a", F.col("set").alias("b")).count()
             .filter("count > 1").select("a", "b"))
     links = _table(spark, _verify(near, docs, rows, shingle_words, percent), "first-links")
-    known = connected_components(links)
-
-    # Blocks that lie within one component are done; the others are searched.
-    placed = _table(spark, blocks.join(known, F.col("set") == known.node, "left")
-                    .select("shingle", "set", F.coalesce("component", "set").alias("component")), "placed-blocks")
-    open_blocks = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .filter("low < high").select("shingle"))
     points = rows.groupBy("set").agg(F.min(F.struct(F.col("n_shingles").alias("size"), "point")).alias("at"))
-    candidates = (placed.join(open_blocks, "shingle").join(points, "set")
-                  .select("shingle", "set", "component", "at.size", "at.point")
-                  .repartition(parts, "shingle").sortWithinPartitions("shingle")
-                  .mapInArrow(_block_pairs(percent), "a long, b long, a_size long, b_size long")
-                  .groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("n")).filter(_may_link(percent)))
+
+    def search(among: DataFrame, known: DataFrame, nearest: int | None = None) -> DataFrame:
+        """Pairs of different components, with the number of blocks in which they were found."""
+        placed = _table(spark, among.join(known, F.col("set") == known.node, "left")
+                        .select("shingle", "set", F.coalesce("component", "set").alias("component")), "placed-blocks")
+        # Blocks that lie within one component are done.
+        open_blocks = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                       .filter("low < high").select("shingle"))
+        return (placed.join(open_blocks, "shingle").join(points, "set")
+                .select("shingle", "set", "component", "at.size", "at.point")
+                .repartition(parts, "shingle").sortWithinPartitions("shingle")
+                .mapInArrow(_block_pairs(percent, nearest), "a long, b long, a_size long, b_size long")
+                .groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("n")))
+
+    # In large blocks each set first meets its nearest neighbours. Sets that this joins to a group need no comparison
+    # with all its members; for the others the full search below finds every link.
+    large = blocks.groupBy("shingle").count().filter(F.col("count") > LEAF).select("shingle")
+    close = search(blocks.join(large, "shingle"), connected_components(links), NEAREST).select("a", "b")
+    links = links.unionAll(_table(spark, _verify(close, docs, rows, shingle_words, percent), "near-links"))
+    candidates = search(blocks, connected_components(links)).filter(_may_link(percent))
     more = _table(spark, _verify(candidates.select("a", "b"), docs, rows, shingle_words, percent), "more-links")
     component = connected_components(links.unionAll(more))
 
