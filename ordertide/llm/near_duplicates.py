@@ -23,6 +23,9 @@ from ordertide.session import scratch_path, ship_package
 
 #: Coordinates of a point; more of them tell larger sets apart.
 GROUPS = 128
+#: A coordinate is stored as one byte that stands for the next of these sizes: exact below 128, then in steps of
+#: an eighth of an octave. Rounding up keeps the bound on the overlap valid; points are shuffled with each block.
+STEPS = np.r_[np.arange(128), np.ceil(2 ** (7 + np.arange(128) / 8))].astype(np.int32)
 #: Points in a leaf of the R-tree.
 LEAF = 64
 #: Neighbours that each set of a large block is compared with before the block is searched in full.
@@ -207,7 +210,7 @@ def _block_pairs(percent: int, nearest: int | None = None):
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         shingle, sets, sizes, parts = (rows.column(c).to_numpy() for c in ("shingle", "set", "size", "component"))
-        points = np.frombuffer(b"".join(rows.column("point").to_pylist()), np.int32).reshape(-1, GROUPS)
+        points = STEPS[np.frombuffer(b"".join(rows.column("point").to_pylist()), np.uint8)].reshape(-1, GROUPS)
         starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
         counts = np.diff(np.r_[starts, len(shingle)])
         small = np.repeat(counts <= LEAF, counts)
@@ -284,7 +287,8 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
         codes, bounds = _shingles(scan(piece.column("text"), lower=True), shingle_words)
         sizes = np.diff(bounds)
         cells = np.repeat(np.arange(len(sizes)), sizes) * GROUPS + (codes % np.uint64(GROUPS)).astype(int)
-        points = np.bincount(cells, minlength=len(sizes) * GROUPS).astype(np.int32).reshape(-1, GROUPS)
+        counts = np.bincount(cells, minlength=len(sizes) * GROUPS)
+        points = np.searchsorted(STEPS, counts).astype(np.uint8).reshape(-1, GROUPS)
         return pa.record_batch([piece.column("doc_id"), piece.column("key"), pa.array(_set_ids(codes, bounds)),
                                 pa.array(sizes), pa.array([p.tobytes() for p in points], pa.binary())],
                                ["doc_id", "key", "set", "n_shingles", "point"])
