@@ -260,7 +260,7 @@ def _block_pairs(percent: int, nearest: int | None = None):
     return run
 
 
-def _may_link(percent: int):
+def _may_link(percent: int, n: str = "n"):
     """Whether a pair that meets in ``n`` blocks can be similar, by the sizes of its sets.
 
     Beyond its first shingles a set has too few left to make up for those that the pair lacks.
@@ -269,7 +269,7 @@ def _may_link(percent: int):
         return f"({percent} * {size} + 99) div 100"
 
     needed = f"({percent} * (a_size + b_size) + {99 + percent}) div {100 + percent}"
-    return F.expr(f"n >= {needed} - greatest({share('a_size')}, {share('b_size')}) + 1")
+    return F.expr(f"{n} >= {needed} - greatest({share('a_size')}, {share('b_size')}) + 1")
 
 
 def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
@@ -323,10 +323,14 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
                 .mapInArrow(_block_pairs(percent, nearest), "a long, b long, a_size long, b_size long")
                 .groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("n")))
 
-    # In large blocks each set first meets its nearest neighbours. Sets that this joins to a group need no comparison
-    # with all its members; for the others the full search below finds every link.
+    # In large blocks each set first meets its nearest neighbours, and the one met most often on either side of it is
+    # compared, if it was met in half of the blocks that a link needs. Sets that this joins to a group need no
+    # comparison with all its members; for the others the full search below finds every link.
     large = blocks.groupBy("shingle").count().filter(F.col("count") > LEAF).select("shingle")
-    close = search(blocks.join(large, "shingle"), connected_components(links), NEAREST).select("a", "b")
+    close = _table(spark, search(blocks.join(large, "shingle"), connected_components(links), NEAREST)
+                   .filter(_may_link(percent, "2 * n")), "neighbours")
+    close = (close.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+             .union(close.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")).distinct())
     links = links.unionAll(_table(spark, _verify(close, docs, rows, shingle_words, percent), "near-links"))
     candidates = search(blocks, connected_components(links)).filter(_may_link(percent))
     more = _table(spark, _verify(candidates.select("a", "b"), docs, rows, shingle_words, percent), "more-links")
