@@ -4,14 +4,16 @@ A gated recurrent network reads the classes of a text's words and predicts the n
 class; the word within its class follows the counts of the whole corpus. This factors
 the softmax over a vocabulary without bound into one over a fixed number of classes.
 Frequent words are classes of their own, all others share one by their last bytes, which
-carry much of a word's grammar and language. The network is trained with numpy by
-backpropagation through windows of a few steps, with the state carried from window to
-window, and scoring carries it through the whole document in the same way.
+carry much of a word's grammar and language. Every text trains the network: in each round, tasks
+start from the same weights, learn from their own texts by backpropagation through windows
+of a few steps, and the mean of their weights starts the next round. The state is carried
+from window to window, and scoring carries it through the whole document in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import copy
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +32,10 @@ CLASSES = TOP_WORDS + 1 + SHARED
 COMMON_SHARE = 1 / (1 << 18)
 #: Tokens that are scored side by side before their classes leave a worker's memory.
 BUFFER = 4_000_000
+#: Rounds of training, and tokens that a round should have: smaller corpora are read in several rounds.
+ROUNDS, ROUND_TOKENS = 8, 150_000
+#: Weights are averaged in whole multiples of its inverse, so the order of the tasks does not matter.
+WEIGHT_SCALE = 1 << 24
 
 
 def _table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -49,75 +55,106 @@ class GatedNetwork:
 
     def __init__(self, classes: int = CLASSES, size: int = 32, seed: int = 7):
         random = np.random.default_rng(seed)
-
-        def start(*shape: int) -> np.ndarray:
-            return (random.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-
         # The embedding goes straight into the update and reset gates and the candidate state.
-        self.weights = {"input": start(classes, 3 * size) * 3, "gates": start(size, 2 * size),
-                        "state": start(size, size), "output": start(size, classes),
-                        "bias": np.zeros(classes, np.float32)}
-        self.size = size
+        self.size, self.places, end = size, {}, 0
+        for name, shape in {"input": (classes, 3 * size), "gates": (size, 2 * size), "state": (size, size),
+                            "output": (size, classes), "bias": (1, classes)}.items():
+            start, end = end, end + shape[0] * shape[1]
+            self.places[name] = slice(start, end), shape
+        self.flat = np.zeros(end, np.float32)
+        for name, part in self.weights.items():
+            if name != "bias":
+                part[:] = random.standard_normal(part.shape) / np.sqrt(part.shape[0]) * (3 if name == "input" else 1)
+
+    def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of the parts of a vector that is laid out like the weights."""
+        return {name: flat[place].reshape(shape) for name, (place, shape) in self.places.items()}
 
-    def step(self, token: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        w, n = self.weights, self.size
+    @property
+    def weights(self) -> dict[str, np.ndarray]:
+        return self._named(self.flat)
+
+    def step(self, token: np.ndarray, state: np.ndarray, w: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+        n = self.size
         x = w["input"][token]
         gates = 1 / (1 + np.exp(-(x[:, :2 * n] + state @ w["gates"])))
         update, reset = gates[:, :n], gates[:, n:]
         candidate = np.tanh(x[:, 2 * n:] + (reset * state) @ w["state"])
         return state + update * (candidate - state), update, reset, candidate
 
-    def log_probabilities(self, state: np.ndarray) -> np.ndarray:
-        logits = state @ self.weights["output"] + self.weights["bias"]
-        logits -= logits.max(1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+    def _odds(self, state: np.ndarray) -> np.ndarray:
+        """Logarithms of each class's odds, held where their exponentials stay finite."""
+        logits = state @ self.weights["output"]
+        logits += self.weights["bias"]
+        return np.minimum(logits, 80, out=logits)
 
-    def _gradients(self, tokens: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Gradients of a window (steps x texts; the first row is only read) and the state after it."""
+    def log_probabilities(self, state: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Natural log probability of the wanted class after each state."""
+        odds = self._odds(state)
+        own = odds[np.arange(len(wanted)), wanted]
+        return own - np.log(np.exp(odds, out=odds) @ np.ones(odds.shape[1], odds.dtype))
+
+    def _gradients(self, read: np.ndarray, wanted: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient of a window (steps x streams; -1 is wanted where a stream has ended) and the state after it."""
         w, n = self.weights, self.size
-        grads = {k: np.zeros_like(v) for k, v in w.items()}
-        trace = []
-        for read in tokens[:-1]:
-            after, *inner = self.step(read, state)
+        flat = np.zeros_like(self.flat)
+        grads, trace = self._named(flat), []
+        for tokens in read:
+            after, *inner = self.step(tokens, state, w)
             trace.append((state, after, *inner))
             state = after
+        ones, ones_of_streams = (np.ones(n, state.dtype) for n in (w["output"].shape[1], len(state)))
+        to_gates = np.empty((*read.shape, 2 * n), np.float32)
+        to_candidate = np.empty((*read.shape, n), np.float32)
         back = np.zeros_like(state)
-        for (before, after, update, reset, candidate), read, wanted in zip(trace[::-1], tokens[-2::-1], tokens[:0:-1]):
-            error = np.exp(self.log_probabilities(after))
-            error[np.arange(len(wanted)), wanted] -= 1
+        for at in range(len(read) - 1, -1, -1):
+            before, after, update, reset, candidate = trace[at]
+            error = self._odds(after)
+            np.exp(error, out=error)
+            error *= ((wanted[at] >= 0) / (error @ ones))[:, None].astype(error.dtype)
+            live = np.flatnonzero(wanted[at] >= 0)
+            error[live, wanted[at, live]] -= 1
             grads["output"] += after.T @ error
-            grads["bias"] += error.sum(0)
+            grads["bias"] += ones_of_streams @ error
             back = back + error @ w["output"].T
-            to_candidate = back * update * (1 - candidate ** 2)
-            through = to_candidate @ w["state"].T
-            to_gates = np.hstack([back * (candidate - before) * update * (1 - update),
-                                  through * before * reset * (1 - reset)])
-            grads["state"] += (reset * before).T @ to_candidate
-            grads["gates"] += before.T @ to_gates
-            np.add.at(grads["input"], read, np.hstack([to_gates, to_candidate]))
-            back = back * (1 - update) + through * reset + to_gates @ w["gates"].T
-        return grads, state
-
-    def train(self, texts: list[np.ndarray], streams: int = 64, window: int = 16, epochs: int = 2,
-              rate: float = 0.01) -> None:
-        """Learn from class sequences, laid end to end in parallel streams, with Adam steps per window."""
-        run = np.concatenate(texts)
-        run = run[:len(run) // streams * streams].reshape(streams, -1).T
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        steps, total = 0, max(1, epochs * (len(run) // window))
-        for _ in range(epochs):
+            to_candidate[at] = back * update * (1 - candidate ** 2)
+            through = to_candidate[at] @ w["state"].T
+            to_gates[at, :, :n] = back * (candidate - before) * update * (1 - update)
+            to_gates[at, :, n:] = through * before * reset * (1 - reset)
+            back = back * (1 - update) + through * reset + to_gates[at] @ w["gates"].T
+        to_gates, to_candidate = to_gates.reshape(-1, 2 * n), to_candidate.reshape(-1, n)
+        before = np.concatenate([t[0] for t in trace])
+        grads["state"][:] = (np.concatenate([t[3] for t in trace]) * before).T @ to_candidate
+        grads["gates"][:] = before.T @ to_gates
+        order = np.argsort(read, axis=None, kind="stable")
+        tokens = read.ravel()[order]
+        starts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
+        grads["input"][tokens[starts]] = np.add.reduceat(np.hstack([to_gates, to_candidate])[order], starts)
+        return flat, state
+
+    def train(self, runs: Iterable[np.ndarray], rate: float = 0.01, window: int = 16) -> int:
+        """Learn to predict every class of some runs of whole texts, with an Adam step per window; returns their number.
+
+        A run is read in parallel streams of equal length, fewer for a short run so that it gives enough steps.
+        """
+        mean, square = np.zeros_like(self.flat), np.zeros_like(self.flat)
+        steps = total = 0
+        for run in runs:
+            streams = min(max(len(run) // 4096, 16), 256)
+            length = -(-len(run) // streams)
+            read, wanted = np.full(length * streams, END, np.uint8), np.full(length * streams, -1, np.int16)
+            read[1:len(run)], wanted[:len(run)] = run[:-1], run
+            read, wanted = (np.ascontiguousarray(x.reshape(streams, length).T) for x in (read, wanted))
             state = np.zeros((streams, self.size), np.float32)
-            for at in range(0, len(run) - 1, window):
-                grads, state = self._gradients(run[at:at + window + 1], state)
+            for at in range(0, length, window):
+                grad, state = self._gradients(read[at:at + window], wanted[at:at + window], state)
+                grad /= streams * window
                 steps += 1
-                for k, g in grads.items():
-                    g /= streams * window
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g * g - square[k])
-                    pace = rate * (1 - 0.9 * steps / total)
-                    self.weights[k] -= (pace * (mean[k] / (1 - 0.9 ** steps))
-                                        / (np.sqrt(square[k] / (1 - 0.99 ** steps)) + 1e-6)).astype(np.float32)
+                mean += 0.1 * (grad - mean)
+                square += 0.01 * (grad * grad - square)
+                self.flat -= rate / (1 - 0.9 ** steps) * mean / (np.sqrt(square / (1 - 0.99 ** steps)) + 1e-6)
+            total += len(run)
+        return total
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of each whole class sequence, all texts in step, longest first."""
@@ -127,13 +164,14 @@ class GatedNetwork:
         flat, lengths = np.concatenate(texts), lengths[order]
         state = np.zeros((len(texts), self.size), np.float32)
         read, out = np.full(len(texts), END), np.zeros(len(texts))
+        weights = self.weights
         for at in range(lengths[0]):
             live = int(np.searchsorted(-lengths, -at))
             for part in range(0, live, 2048):
                 own = slice(part, min(part + 2048, live))
-                state[own] = self.step(read[own], state[own])[0]
+                state[own] = self.step(read[own], state[own], weights)[0]
                 wanted = flat[begin[own] + at]
-                out[own] += self.log_probabilities(state[own])[np.arange(len(wanted)), wanted]
+                out[own] += self.log_probabilities(state[own], wanted)
                 read[own] = wanted
         result = np.empty(len(texts))
         result[order] = out
@@ -181,11 +219,59 @@ def _count_words(docs: DataFrame) -> DataFrame:
             .groupBy("code").agg(F.min("shared").alias("shared"), F.sum("n").alias("n")))
 
 
-def fit_model(docs: DataFrame, max_texts: int = 2000) -> tuple[CorpusModel, DataFrame]:
+def _train(model: CorpusModel, docs: DataFrame) -> None:
+    """Train the model's network on every ``text``; only weights come to the driver."""
+    spark = docs.sparkSession
+    shared_model = spark.sparkContext.broadcast(model)
+
+    def classes(piece: pa.RecordBatch) -> pa.RecordBatch:
+        found = scan(piece.column("text"), lower=True)
+        own = shared_model.value.classify(found)[2].astype(np.uint8)
+        return pa.record_batch([pa.array([own[a:b].tobytes() + bytes([END]) for a, b in zip(found.rows, found.rows[1:])],
+                                         pa.binary())], ["classes"])
+
+    # Every text is in one part, by its place in the table, so that copies are spread over all parts.
+    parts = 1
+    while parts < ROUNDS and model.tokens >= 2 * parts * ROUND_TOKENS:
+        parts *= 2
+    path = scratch_path(spark, "class-sequences")
+    (map_pieces(docs.select("text"), classes, "classes binary")
+     .withColumn("part", (F.monotonically_increasing_id() % parts).cast("int")).write.partitionBy("part").parquet(path))
+    sequences = spark.read.schema("classes binary, part int").parquet(path)
+    for turn in range(ROUNDS):
+        network, rate = spark.sparkContext.broadcast(model.network), 0.01 * (1 - 0.9 * turn / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def runs() -> Iterator[np.ndarray]:
+                held, size = [], 0
+                for batch in batches:
+                    for text in batch.column("classes"):
+                        held.append(text.as_buffer())
+                        size += held[-1].size
+                        if size > BUFFER:
+                            yield np.frombuffer(b"".join(held), np.uint8)
+                            held, size = [], 0
+                if held:
+                    yield np.frombuffer(b"".join(held), np.uint8)
+
+            own = copy.deepcopy(network.value)
+            tokens = own.train(runs(), rate)
+            if tokens:
+                yield pa.record_batch([pa.array(np.arange(len(own.flat))), pa.array(np.full(len(own.flat), tokens)),
+                                       pa.array(np.rint(own.flat.astype(float) * WEIGHT_SCALE).astype(np.int64))],
+                                      ["place", "tokens", "weight"])
+
+        mean = (sequences.filter(F.col("part") == turn % parts).select("classes")
+                .mapInArrow(learn, "place long, tokens long, weight long").groupBy("place")
+                .agg((F.sum(F.col("weight").cast("decimal(19,0)") * F.col("tokens")).cast("double")
+                      / F.sum("tokens") / WEIGHT_SCALE).alias("weight")).toPandas())
+        model.network.flat[mean["place"].to_numpy()] = mean["weight"].to_numpy()
+
+
+def fit_model(docs: DataFrame) -> tuple[CorpusModel, DataFrame]:
     """Learn from all ``text``; returns the model and the table of all word counts (``code, shared, n``).
 
-    Counts and classes cover every text. About ``max_texts`` of them, chosen by a hash of
-    the text, train the network. An empty corpus gives a model in which all words are unknown.
+    Counts, classes and the network cover every text. An empty corpus gives a model in which all words are unknown.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -206,21 +292,8 @@ def fit_model(docs: DataFrame, max_texts: int = 2000) -> tuple[CorpusModel, Data
     class_size = np.log10(np.maximum(size, 0) + 0.1 * (kinds + 1))
     class_size[:END + 1] = 0  # these classes have one member, which is certain
     model = CorpusModel(codes, n, own_class, class_size, GatedNetwork(), texts, words, distinct)
-
-    share = max_texts / max(1, texts)
-    shared_model = spark.sparkContext.broadcast(model)
-
-    def classes(piece: pa.RecordBatch) -> pa.RecordBatch:
-        found = scan(piece.column("text"), lower=True)
-        own = shared_model.value.classify(found)[2].astype(np.uint8)
-        return pa.record_batch([pa.array([own[a:b].tobytes() for a, b in zip(found.rows, found.rows[1:])], pa.binary())],
-                               ["classes"])
-
-    chosen = docs.filter(F.pmod(F.xxhash64(F.coalesce("text", F.lit("")), F.lit(1)), F.lit(1 << 20)) < share * (1 << 20))
-    sample = [np.r_[np.frombuffer(r["classes"], np.uint8).astype(int), END]
-              for r in map_pieces(chosen.select("text"), classes, "classes binary").collect()]
-    if sample:
-        model.network.train(sample)
+    if texts:
+        _train(model, docs)
     return model, counts
 
 
