@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ordertide.llm import (bpe, chat_format, decontamination, language_model, line_dedup, near_duplicates,
-                           personal_data, quality_rules, substring_dedup, toxicity)
+from ordertide.llm import (bpe, chat_format, conversation_repair, decontamination, language_model, line_dedup,
+                           near_duplicates, personal_data, quality_rules, spelling_variants, substring_dedup,
+                           suffix_dedup, toxicity)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -114,6 +115,32 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
                        _digest(F.col("text")).alias("kept_sha256"))
 
 
+def repeated_byte_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes per document, how many of them stand in long strings that occur elsewhere, and a digest of the others."""
+    found = suffix_dedup.find_repeated_bytes(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    part = F.col("suffix_dedup")
+    return found.select("doc_id", part["n_bytes"].alias("n_bytes"), part["n_removed"].alias("n_removed"),
+                        part["n_spans"].alias("n_spans"), _digest(part["kept"]).alias("kept_sha256"))
+
+
+def spelling_forms(docs: DataFrame, min_chars: int = 7, min_count: int = 2) -> DataFrame:
+    """Words of a corpus with the frequent form that each is probably a variant of."""
+    words = spelling_variants.count_words(docs).filter((F.length("word") >= min_chars) & (F.col("n") >= min_count))
+    return spelling_variants.group_variants(words).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation in ``conversations`` (``conv_id``), also of those without turns."""
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    repaired = (conversation_repair.repair_conversations(turns)
+                .select(F.col("conv_id").alias("_id"), *counts, "audit", _digest(lines).alias("repaired_sha256")))
+    listed = conversations.select("conv_id").distinct()
+    return listed.join(repaired, F.col("conv_id").eqNullSafe(F.col("_id")), "left").select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", _digest(F.lit(""))).alias("repaired_sha256"))
+
+
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log10 probability of every document, learnt from nine tenths of them; the rest is held out to measure it."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
