@@ -13,10 +13,13 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -27,6 +30,8 @@ from ordertide.session import ship_package
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Entries that a worker keeps of encoded words and of arcs before it starts afresh.
 KEPT = 200_000
+#: Ids that are turned into text at once, unless one list is longer.
+PIECE_IDS = 1 << 17
 
 
 def byte_letters() -> dict[str, int]:
@@ -36,11 +41,32 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class _Spelt(dict):
+    """Ids of words, as the bytes of 32-bit integers; those of new words come from the automaton.
+
+    A full table becomes the old one and words move on from there when they recur, so frequent words stay.
+    """
+
+    def __init__(self, automaton: TokenAutomaton):
+        super().__init__()
+        self.automaton, self.old = automaton, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.old.get(word) or array("i", self.automaton.spell(word.encode())).tobytes()
+        if len(self) >= KEPT // 2:
+            self.old = dict(self)
+            self.clear()
+        if len(word) < 100:
+            self[word] = ids
+        return ids
+
+
 class TokenAutomaton:
     """The automaton of one vocabulary. ``labels`` are the tokens' bytes by id, ``merges`` pairs of ids in order."""
 
     def __init__(self, labels: list[bytes], merges: list[tuple[int, int]], special: dict[str, int]):
         self.labels, self.special = list(labels), special
+        self.bytes = pa.array(labels, pa.binary())
         self.ids = {label: i for i, label in enumerate(labels) if label}
         self.merged = {pair: rank for rank, pair in enumerate(merges)}
         self.parts, self.born = {}, [-1] * len(labels)
@@ -52,12 +78,20 @@ class TokenAutomaton:
             if whole not in arcs and self._follows(left, right, rank):
                 token = arcs[whole] = self.ids[whole]
                 self.parts[token], self.born[token] = (left, right), rank
-        self.arcs = arcs
-        self.longest: dict[bytes, int] = {}
-        for label in arcs:
-            self.longest[label[:2]] = max(self.longest.get(label[:2], 1), len(label))
-        self.table: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.sizes = list(map(len, self.labels))
+        #: Labels as a tree: ``steps`` leads from a node by a byte, and ``reached`` has the longest token on the way there.
+        self.steps, self.reached = {}, [-1]
+        #: By token, the next shorter one that its label starts with, or -1.
+        self.shorter = [-1] * len(labels)
+        for label in sorted(arcs):
+            node = 0
+            for byte in label:
+                before, node = node, self.steps.setdefault(node << 8 | byte, len(self.reached))
+                if node == len(self.reached):
+                    self.reached.append(self.reached[before])
+            self.shorter[arcs[label]], self.reached[node] = self.reached[node], arcs[label]
+        self.table: dict[int, bool] = {}
+        self.words = _Spelt(self)
         self.cut = regex.compile(SPLIT).findall
         marks = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
         self.marks = regex.compile(f"({marks})") if special else None
@@ -77,60 +111,56 @@ class TokenAutomaton:
         return False
 
     def follows(self, last: int, token: int) -> bool:
-        known = self.table.get((last, token))
+        known = self.table.get(last << 32 | token)
         if known is None:
             if len(self.table) >= KEPT:
                 self.table.clear()
-            known = self.table[last, token] = self._follows(last, token, len(self.merged))
+            known = self.table[last << 32 | token] = self._follows(last, token, len(self.merged))
         return known
 
     def spell(self, word: bytes) -> tuple[int, ...]:
         """The one path whose labels spell ``word``, found by longest arcs first."""
         path: list[int] = []
-        at, size, dead, end = 0, 0, set(), len(word)
+        at, last, token, dead, sizes, known = 0, -1, None, set(), self.sizes, self.table.get
+        step, end = self.steps.get, len(word)
         while at < end:
+            if token is None:
+                state = 0
+                for byte in word[at:]:
+                    onward = step(state << 8 | byte)
+                    if onward is None:
+                        break
+                    state = onward
+                token = self.reached[state]
             # The way to a position is unique, so a position that failed once fails always.
-            size = size or min(self.longest.get(word[at:at + 2], 1), end - at)
-            while size:
-                token = self.arcs.get(word[at:at + size])
-                if (token is not None and at + size not in dead
-                        and (not path or self.follows(path[-1], token))):
-                    break
-                size -= 1
-            if size:
+            while token >= 0 and (last >= 0 and not (known(last << 32 | token) or self.follows(last, token))
+                                  or dead and at + sizes[token] in dead):
+                token = self.shorter[token]
+            if token >= 0:
                 path.append(token)
-                at, size = at + size, 0
+                at, last, token = at + sizes[token], token, None
             else:
                 dead.add(at)
-                back = len(self.labels[path.pop()])
-                at, size = at - back, back - 1
-                while not size:
-                    dead.add(at)
-                    back = len(self.labels[path.pop()])
-                    at, size = at - back, back - 1
+                path.pop()
+                at, token, last = at - sizes[last], self.shorter[last], path[-1] if path else -1
         return tuple(path)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text; strings of special tokens are those tokens."""
-        out: list[int] = []
-        words = self.words
-        for part in self.marks.split(text) if self.marks else [text]:
-            if part in self.special:
-                out.append(self.special[part])
-                continue
-            for word in self.cut(part):
-                ids = words.get(word)
-                if ids is None:
-                    ids = self.spell(word.encode())
-                    if len(words) >= KEPT:
-                        words.clear()
-                    if len(word) < 100:
-                        words[word] = ids
-                out += ids
-        return out
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
+        parts = self.marks.split(text) if self.marks else [text]
+        return np.frombuffer(b"".join([
+            np.int32(self.special[part]).tobytes() if part in self.special else b"".join(map(self.words.__getitem__, self.cut(part)))
+            for part in parts]), np.int32)
+
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids; bytes that are no UTF-8 become U+FFFD."""
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        ends = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(ends, self.bytes.take(ids.flatten())), b"")
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=1)
@@ -182,10 +212,10 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, output: str = "
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = _automaton(path, shared)
         for batch in texts:
-            yield pa.concat_arrays([pa.array([automaton.encode(t or "") for t in piece.column("text").to_pylist()],
-                                             pa.list_(pa.int32()))
-                                    for piece in pieces(pa.record_batch([batch], ["text"]))]
-                                   or [pa.array([], pa.list_(pa.int32()))])
+            ids = [automaton.encode(t or "") for piece in pieces(pa.record_batch([batch], ["text"]))
+                   for t in piece.column("text").to_pylist()]
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()),
+                                           pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
     return docs.withColumn(output, encode("text"))
 
@@ -200,6 +230,10 @@ def decode_ids(docs: DataFrame, vocabulary: str | None = None, ids: str = "token
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = _automaton(path, shared)
         for batch in arrays:
-            yield pa.array([automaton.decode(row.as_py() or []) for row in batch], pa.string())
+            # A few lists at a time, so that the labels of a whole batch are never in memory together.
+            sizes = np.cumsum(pc.fill_null(pc.list_value_length(batch), 0).to_numpy())
+            cuts = np.unique(np.r_[0, np.searchsorted(sizes, np.arange(PIECE_IDS, sizes[-1:].sum(), PIECE_IDS)), len(batch)])
+            yield pa.concat_arrays([automaton.decode(batch.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:])]
+                                   or [pa.array([], pa.string())])
 
     return docs.withColumn(output, decode(ids))
