@@ -32,6 +32,8 @@ CLASSES = TOP_WORDS + 1 + SHARED
 COMMON_SHARE = 1 / (1 << 18)
 #: Tokens that are scored side by side before their classes leave a worker's memory.
 BUFFER = 4_000_000
+#: Texts that are scored in one numpy step; their odds then fit the processor's cache.
+SIDE_BY_SIDE = 1024
 #: Rounds of training, and tokens that a round should have: smaller corpora are read in several rounds.
 ROUNDS, ROUND_TOKENS = 8, 150_000
 #: Weights are averaged in whole multiples of its inverse, so the order of the tasks does not matter.
@@ -77,10 +79,19 @@ class GatedNetwork:
     def step(self, token: np.ndarray, state: np.ndarray, w: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
         n = self.size
         x = w["input"][token]
-        gates = 1 / (1 + np.exp(-(x[:, :2 * n] + state @ w["gates"])))
+        gates = state @ w["gates"]
+        gates += x[:, :2 * n]
+        np.exp(np.negative(gates, out=gates), out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
         update, reset = gates[:, :n], gates[:, n:]
-        candidate = np.tanh(x[:, 2 * n:] + (reset * state) @ w["state"])
-        return state + update * (candidate - state), update, reset, candidate
+        candidate = (reset * state) @ w["state"]
+        candidate += x[:, 2 * n:]
+        np.tanh(candidate, out=candidate)
+        after = candidate - state
+        after *= update
+        after += state
+        return after, update, reset, candidate
 
     def _odds(self, state: np.ndarray) -> np.ndarray:
         """Logarithms of each class's odds, held where their exponentials stay finite."""
@@ -167,8 +178,8 @@ class GatedNetwork:
         weights = self.weights
         for at in range(lengths[0]):
             live = int(np.searchsorted(-lengths, -at))
-            for part in range(0, live, 2048):
-                own = slice(part, min(part + 2048, live))
+            for part in range(0, live, SIDE_BY_SIDE):
+                own = slice(part, min(part + SIDE_BY_SIDE, live))
                 state[own] = self.step(read[own], state[own], weights)[0]
                 wanted = flat[begin[own] + at]
                 out[own] += self.log_probabilities(state[own], wanted)
@@ -335,8 +346,8 @@ def score_texts(docs: DataFrame, model: CorpusModel, counts: DataFrame) -> DataF
                 rare = np.r_[0, np.cumsum(~known)][words.rows]
                 held.append(pa.record_batch([
                     piece.column("doc_id"), pa.array(np.diff(words.rows) + 1), pa.array(np.bincount(rows, known, n).astype(int)),
-                    pa.array(np.bincount(rows, logs, n)),
-                    pa.array(np.bincount(rows, np.where(single, logs, model.class_size[classes]), n)),
+                    pa.array(np.bincount(rows, logs, n).astype(float)),
+                    pa.array(np.bincount(rows, np.where(single, logs, model.class_size[classes]), n).astype(float)),
                     pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(codes[~known].view(np.int64)))],
                     ["doc_id", "n_tokens", "n_known", "logs", "log_sizes", "rare"]))
                 bounds = words.rows
@@ -350,10 +361,8 @@ def score_texts(docs: DataFrame, model: CorpusModel, counts: DataFrame) -> DataF
     scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
     scored = _table(spark, scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     others = counts.filter(F.col("n") <= COMMON_SHARE * model.words).select("code", "n")
-    rare = (scored.select("row", F.explode("rare").alias("code")).groupBy("row", "code").agg(F.count("*").alias("times"))
-            .join(others, "code", "left").groupBy("row").agg(
-                F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("seen"),
-                F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_logs")))
+    rare = (scored.select("row", F.explode("rare").alias("code")).join(others, "code", "left").groupBy("row").agg(
+        F.count("n").alias("seen"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_logs")))
     known = int(model.texts > 0)
     end, total = np.log10(model.texts + 0.1), np.log10(model.tokens + 0.1 * (model.distinct + known + 1))
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
