@@ -139,3 +139,17 @@ def partition_profile(df: DataFrame, by: str | None = None) -> DataFrame:
 def skewed_partitions(profile: DataFrame, factor: float = 2.0) -> DataFrame:
     """Partitions with more than ``factor`` times the mean rows of non-empty partitions."""
     return skewed_keys(profile.where(F.col("row_count") > 0), factor)
+
+
+def skewed_partitions(df: DataFrame, key: str = "customer_id", partitions: int = 16, factor: float = 2.0) -> DataFrame:
+    """Partitions with more than ``factor`` times the mean rows when ``df`` is spread by ``key``.
+
+    Partitions are those of ``df.repartition(partitions, key)``, but only row counts per key are moved. The mean is over
+    partitions that hold rows.
+    """
+    place = F.pmod(F.hash(key), F.lit(partitions))
+    filled = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).groupBy(place.alias("partition_id"))
+              .agg(F.sum("_rows").alias("row_count")))
+    mean = filled.agg(F.avg("row_count").alias("mean_row_count"))
+    return (filled.crossJoin(F.broadcast(mean)).withColumn("ratio", F.col("row_count") / F.col("mean_row_count"))
+            .where(F.col("ratio") > factor).select("partition_id", "row_count", "mean_row_count", "ratio"))

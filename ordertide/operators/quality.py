@@ -7,7 +7,7 @@ job per check; each check row has the shape
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -132,6 +132,28 @@ def standard_checks(df: DataFrame) -> DataFrame:
     return _explode_checks(agg, rows).unionByName(duplicate_check(df))
 
 
+def daily_checks(orders: DataFrame, day: Column, alert_below: float = 95.0) -> DataFrame:
+    """The fourteen checks on the rows of each ``day``, with the day's score and the names of failed checks.
+
+    Rows are summed per day and order id first, which finds repeats within the day and leaves little to
+    group by day. A null order id is no value, so it never counts as repeated.
+    """
+    flags = {f"null_check_{c}": (F.col(c).isNull(), 5) for c in orders.columns}
+    flags["price_consistency"] = _price_inconsistent(), 1
+    flags["valid_region"] = F.col("region").isNotNull() & ~F.col("region").isin(*VALID_REGIONS), 5
+    per_order = (orders.groupBy(day.alias("landing_date"), "order_id")
+                 .agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(bad).alias(name) for name, (bad, _) in flags.items()]))
+    repeated = F.col("order_id").isNotNull() & (F.col("_n") > 1)
+    days = per_order.groupBy("landing_date").agg(F.sum("_n").alias("record_count"), F.count_if(repeated).alias("duplicate_orders"),
+                                                 *[F.sum(name).alias(name) for name in flags])
+    limits = {name: limit for name, (_, limit) in flags.items()} | {"duplicate_orders": 1}
+    failed = F.array_compact(F.array(*[F.when(100.0 * F.col(name) / F.col("record_count") >= limits[name], F.lit(name))
+                                       for name in sorted(limits)]))
+    score = 100.0 * (len(limits) - F.size(failed)) / len(limits)
+    return days.select("landing_date", "record_count", score.alias("dq_score"), failed.alias("failed_checks"),
+                       (score < alert_below).alias("low_score"))
+
+
 def dq_score(checks: DataFrame) -> DataFrame:
     """Passed and failed checks and the score: passed / all checks × 100."""
     return checks.agg(
@@ -145,13 +167,14 @@ def dq_score(checks: DataFrame) -> DataFrame:
 def dq_report(silver: DataFrame, table_name: str = "silver.orders",
               run_at: datetime | None = None, sigmas: float = 3.0) -> DataFrame:
     """One nested report row: counts, score, price statistics and every check by name."""
-    run_at = run_at or datetime.utcnow()
+    run_at = run_at or datetime.now(timezone.utc)
     checks = standard_checks(silver)
     stats = order_stats(silver)
     anomalies = detect_anomalies(silver, stats, sigmas).agg(F.count(F.lit(1)).alias("anomaly_count"))
     nested = checks.agg(F.sort_array(F.collect_list(F.struct(*CHECK_SCHEMA.fieldNames())))
                         .alias("checks"))
-    ts = F.lit(run_at).cast("timestamp")
+    # A time without a zone is UTC, whatever the zone of this machine.
+    ts = F.lit(run_at if run_at.tzinfo else run_at.replace(tzinfo=timezone.utc)).cast("timestamp")
     return (dq_score(checks).crossJoin(stats).crossJoin(anomalies).crossJoin(nested)
             .select(F.concat(F.lit("dq_report_"), F.translate(F.substring(iso_utc_text(ts), 1, 19), "T-:", "_")).alias("report_id"),
                     F.lit(table_name).alias("table_name"),

@@ -57,6 +57,13 @@ DEPENDENCIES = {
     "order_corrections": [],
     "order_message_decode": [],
     "silver_stream_upsert": ["order_message_decode"],
+    "live_daily_revenue": ["order_message_decode", "silver_stream_upsert"],
+    "unified_order_refresh": ["order_message_decode", "bronze_orders"],
+    "customer_lookup_build": ["silver_orders"],
+    "segment_top_products": ["silver_orders", "customer_lookup_build"],
+    "quarterly_sales_report": ["silver_orders"],
+    "incoming_quality_monitor": ["bronze_orders"],
+    "serving_rate_report": [],
 }
 
 # Registered queries whose result is exactly the result of another reference query.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from ordertide.operators import enrich, gold
+from ordertide.operators import enrich, gold, segments
 from ordertide.plans.orders import landed_orders, silver_orders, stored_silver
 from ordertide.session import scratch_path
 from ordertide.sources import tables
@@ -73,3 +73,19 @@ def region_filtered_revenue(spark: SparkSession, data_dir: str, user_id: str | N
         user_id = top[0]["user_id"] if top else ""
     daily = gold.daily_revenue(silver_orders(spark, data_dir))
     return enrich.filter_rows_for_user(daily, grants, user_id)
+
+
+def skewed_partitions(spark: SparkSession, data_dir: str, partitions: int = 16) -> DataFrame:
+    """Partitions far above the mean when silver is spread by customer, as the customer join needs it."""
+    return enrich.skewed_partitions(silver_orders(spark, data_dir), partitions=partitions)
+
+
+def customer_lookup_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the sales assistant's customer lookup, replacing the one at ``target``; the table as written."""
+    lookup = segments.customer_lookup(silver_orders(spark, data_dir), customer_accounts(spark, data_dir))
+    return spark.read.parquet(tables.overwrite_table(lookup, target or scratch_path(spark, "customer_lookup")))
+
+
+def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling products per region and loyalty tier."""
+    return segments.segment_top_products(silver_orders(spark, data_dir), customer_accounts(spark, data_dir))

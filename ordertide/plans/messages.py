@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordertide.plans.orders import bronze_from_landing, landed_orders
+from ordertide.plans.orders import bronze_from_landing, landed_orders, refresh_silver, write_gold
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.session import scratch_path
 from ordertide.sources import tables
@@ -39,3 +39,20 @@ def message_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined_messages(messages).write.parquet(scratch_path(spark, "order_message_quarantine"))
     merged = spark.read.option("mergeSchema", "true").parquet(bronze_path)
     return merged.where(F.col("topic").isNotNull()).select(*MESSAGE_KEYS, *ORDER_COLUMNS, *extras)
+
+
+def unified_order_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring landed files and topic messages into one bronze table, and refresh silver and gold from it.
+
+    The tables lie under ``root`` (default: a new folder); silver is upserted, so another run on the same
+    records changes nothing. Messages that can't be decoded go to the quarantine table. Returns silver.
+    """
+    root = root or scratch_path(spark, "unified")
+    messages = order_messages(spark, data_dir)
+    tables.overwrite_table(quarantined_messages(messages), f"{root}/quarantine")
+    both = (bronze_from_landing(landed_orders(spark, data_dir))
+            .unionByName(decode_order_messages(messages).select(*ORDER_COLUMNS)))
+    bronze = spark.read.parquet(tables.overwrite_table(both, f"{root}/bronze"))
+    silver = spark.read.parquet(refresh_silver(spark, bronze, f"{root}/silver")["path"])
+    write_gold(silver, f"{root}/gold")
+    return silver

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from ordertide.operators import feed, gold, reports
+from ordertide.operators import feed, gold, reports, segments
 from ordertide.operators.silver import (add_ingest_metadata, build_silver, cast_order_types,
                                         dedup_latest, fill_defaults, flag_price_mismatch,
                                         repair_total_price)
@@ -281,3 +281,8 @@ def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: unreadable order times, clock skew, lateness and delay percentiles."""
     return feed.late_arrivals(landed_orders(spark, data_dir))
+
+
+def quarterly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue with growth, average order value and new customers per quarter, by region and in total."""
+    return segments.quarterly_sales(silver_orders(spark, data_dir))

@@ -6,9 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ordertide.functions.timestamps import utc_date
 from ordertide.operators import quality, serving
 from ordertide.operators.retrieval import batch_generate
-from ordertide.plans.orders import silver_orders, stored_silver
+from ordertide.plans.orders import bronze_from_landing, landed_orders, silver_orders, stored_silver
 from ordertide.session import scratch_path
 from ordertide.sources import tables
 
@@ -113,3 +114,13 @@ def llm_anomaly_review(spark: SparkSession, data_dir: str, model_fn=None, n: int
     path = scratch_path(spark, "dq_llm_reviews")
     quality.review_findings(answers, report_id).write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+def serving_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and tokens per minute of each model endpoint against its rate limits."""
+    return serving.serving_rate_report(serving_requests(spark, data_dir), tables.load(spark, data_dir, "model_interactions"))
+
+
+def incoming_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks on the raw orders of each landing day, before cleaning hides their faults."""
+    return quality.daily_checks(bronze_from_landing(landed_orders(spark, data_dir)), utc_date(F.col("ingestion_timestamp")))

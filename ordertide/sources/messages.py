@@ -35,9 +35,13 @@ def _typed_field(v: Column, field: str) -> Column:
     return F.when(numeric, F.try_variant_get(v, _path(field), "double"))
 
 
-def parsed_payload(messages: DataFrame) -> DataFrame:
-    """Distinct messages (redelivered copies once) with ``_v``, the parsed payload."""
-    return (messages.dropDuplicates(MESSAGE_KEYS)
+def parsed_payload(messages: DataFrame, distinct: bool = True) -> DataFrame:
+    """Messages with ``_v``, the parsed payload; ``distinct`` takes redelivered copies once.
+
+    Of a key that an object repeats, the last value counts.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return ((messages.dropDuplicates(MESSAGE_KEYS) if distinct else messages)
             .withColumn("_v", F.try_parse_json(F.col("payload"))))
 
 
@@ -45,13 +49,14 @@ def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def decode_order_messages(messages: DataFrame, extra_fields: list[str] | None = None) -> DataFrame:
+def decode_order_messages(messages: DataFrame, extra_fields: list[str] | None = None,
+                          distinct: bool = True) -> DataFrame:
     """Typed bronze rows of the messages whose payload is a JSON object.
 
     ``ingestion_timestamp`` is the broker time. ``extra_fields`` adds one text
     column per further payload field.
     """
-    parsed = parsed_payload(messages).where(_is_object(F.col("_v")))
+    parsed = parsed_payload(messages, distinct).where(_is_object(F.col("_v")))
     v = F.col("_v")
     ts = parse_iso_timestamp(_typed_field(v, "order_timestamp"))
     cols = [F.col(k) for k in MESSAGE_KEYS]
