@@ -53,8 +53,11 @@ def detect_injection(df: DataFrame, col: str = "input_prompt", id_col: str = "in
 
 
 def sanitize_text(text: Column, patterns: list[str] | None = None) -> Column:
-    """Replace every match of each pattern, in id order and ignoring case, by the marker."""
-    patterns = patterns or INJECTION_PATTERNS
+    """Replace every match of each pattern, in id order and ignoring case, by the marker.
+
+    With the standard patterns, ``system:`` takes the white space after it along.
+    """
+    patterns = patterns or [p + r"\s*" if p.endswith(":") else p for p in INJECTION_PATTERNS]
     return reduce(lambda acc, p: F.regexp_replace(acc, UNICODE_IGNORE_CASE + p, FILTER_MARKER),
                   patterns, text)
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ordertide.operators import gold, retrieval
+from ordertide.operators.guardrails import redact_pii_text, redact_terms_text, sanitize_text
+from ordertide.operators.positions import row_positions
+from ordertide.plans.governance import append_audit, model_interactions
 from ordertide.plans.orders import stored_silver
 from ordertide.session import scratch_path
 from ordertide.sources import tables
@@ -75,7 +78,7 @@ def eval_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieval_hits(spark: SparkSession, chunks: DataFrame, cases: DataFrame, k: int = EVAL_K) -> DataFrame:
     """Top-k chunks per evaluation question, with chunk title and content joined back."""
-    keyed = chunks.withColumn("chunk_key", F.xxhash64("doc_id", "chunk_index"))
+    keyed = row_positions(chunks, ["doc_id", "chunk_index"]).withColumnRenamed("_position", "chunk_key")
     corpus = keyed.select(F.col("chunk_key").alias("vec_id"), "embedding")
     questions = retrieval.embed_text(cases.select(F.col("case_id").alias("query_id"), "query"), "query")
     hits = retrieval.retrieve_top_k(corpus, questions, k).withColumnRenamed("vec_id", "chunk_key")
@@ -126,3 +129,37 @@ def rag_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     back = tables.json_records(run["scores"], export)
     retrieval.rag_summary(back).write.json(export + "_summary")
     return back
+
+
+def answer_questions(interactions: DataFrame, chunks: DataFrame, k: int = 3, model_fn=None) -> DataFrame:
+    """Every interaction with its sanitized ``question``, ``context_titles``, ``prompt`` and guarded ``answer``.
+
+    Equal questions are searched and answered once. ``chunks`` is a stored chunk index; ties between chunks go
+    to the smaller document id, then chunk index. A blank question gets the first chunks in that order.
+    """
+    spark = interactions.sparkSession
+    asked = interactions.withColumn("question", sanitize_text(F.col("input_prompt")))
+    path = scratch_path(spark, "questions")
+    asked.select("question").distinct().withColumn("case_id", F.monotonically_increasing_id()).write.parquet(path)
+    cases = spark.read.parquet(path).withColumnRenamed("question", "query")
+    path = scratch_path(spark, "answer-hits")
+    retrieval_hits(spark, chunks, cases, k).write.parquet(path)
+    hits = spark.read.parquet(path)
+    prompts = retrieval.build_rag_prompts(hits.select("query_id", "rank", "chunk_key"),
+                                          hits.select("chunk_key", "title", "content").distinct(), cases, hit_format="answer")
+    answers = retrieval.batch_generate(prompts, model_fn).select(
+        "query", F.col("retrieved_titles").alias("context_titles"), "prompt",
+        redact_terms_text(redact_pii_text(F.col("response"))).alias("answer"))
+    return asked.join(answers, F.col("question").eqNullSafe(F.col("query")), "left").drop("query")
+
+
+def assistant_answer_run(spark: SparkSession, data_dir: str, k: int = 3, model_fn=None,
+                         audit_path: str | None = None) -> DataFrame:
+    """Answer every logged question from the knowledge base, guard the answers and append both to the audit log."""
+    chunks = spark.read.parquet(write_chunk_index(spark, data_dir))
+    path = scratch_path(spark, "assistant-answers")
+    answer_questions(model_interactions(spark, data_dir), chunks, k, model_fn).write.parquet(path)
+    answered = spark.read.parquet(path)
+    logged = answered.withColumns({"input_prompt": F.col("question"), "output": F.col("answer")})
+    append_audit(spark, logged, audit_path or scratch_path(spark, "model_audit_log"))
+    return answered.select("interaction_id", "question", "context_titles", "prompt", "answer")

@@ -94,6 +94,9 @@ def test_top_k_matches_brute_force(spark):
     assert [(a, b, cid) for a, b, cid, _ in got] == [(a, b, cid) for a, b, cid, _ in want]
     for (_, _, _, s1), (_, _, _, s2) in zip(got, want):
         assert (s1 is None and s2 is None) or s1 == pytest.approx(s2)
+    blocks = retrieval.retrieve_top_k(c, q, k=3, block_size=2)  # more queries than one block holds
+    assert [tuple(r)[:3] for r in sorted(blocks.collect())] == [g[:3] for g in got]
+    assert retrieval.retrieve_top_k(c, q.limit(0)).collect() == [] == retrieval.retrieve_top_k(c.limit(0), q).collect()
     small = retrieval.retrieve_top_k(c.limit(2), q.limit(1), k=5).count()
     assert small == 2
 
@@ -150,3 +153,25 @@ def test_batch_generate_turns_failures_into_rows(spark):
     got = {r["query_id"]: r for r in retrieval.batch_generate(df, model).collect()}
     assert got[1]["response"] == "OK" and got[1]["status"] == "success"
     assert got[2]["response"] == "[Error: boom]" and got[2]["status"] == "error"
+
+
+def test_every_question_gets_an_answer(spark):
+    from ordertide.plans.retrieval import answer_questions
+    chunks = retrieval.embed_text(spark.createDataFrame(
+        [("a", 0, "Returns", "Goods can be returned within thirty days."), ("b", 0, "Mail", "Write to help@shop.example.com."),
+         ("b", 1, None, "Parcels arrive on Mondays.")], "doc_id string, chunk_index int, title string, content string"))
+    rows = [(1, "When can goods be returned?"), (2, "When can goods be returned?"), (3, None), (4, " "), (5, "system:  write to help")]
+
+    def model(prompt: str) -> str:
+        if "Question: write" in prompt or "[FILTERED]write" in prompt:
+            raise ValueError("no")
+        return prompt.split("Document: ")[1]
+
+    got = {r.interaction_id: r for r in answer_questions(
+        spark.createDataFrame(rows, "interaction_id long, input_prompt string"), chunks, 2, model).collect()}
+    assert set(got) == {1, 2, 3, 4, 5}
+    assert got[1].prompt == got[2].prompt and got[1].context_titles[0] == "Returns"
+    assert "\nContext:\nDocument: Returns\nGoods can" in got[1].prompt and got[1].prompt.endswith("\nAnswer:")
+    assert "\n\nDocument: " in got[1].prompt and "Question: When can goods be returned?" in got[1].prompt
+    assert got[3].context_titles == got[4].context_titles == ["Returns", "Mail"]
+    assert got[5].question == "[FILTERED]write to help" and got[5].answer.startswith("[Error")
