@@ -29,7 +29,7 @@ from ordertide.session import ship_package
 #: Cuts texts into the words that are encoded one by one: the split rule of byte-level vocabularies.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Entries that a worker keeps of encoded words and of arcs before it starts afresh.
-KEPT = 200_000
+KEPT = 150_000
 #: Ids that are turned into text at once, unless one list is longer.
 PIECE_IDS = 1 << 17
 
@@ -79,17 +79,12 @@ class TokenAutomaton:
                 token = arcs[whole] = self.ids[whole]
                 self.parts[token], self.born[token] = (left, right), rank
         self.sizes = list(map(len, self.labels))
-        #: Labels as a tree: ``steps`` leads from a node by a byte, and ``reached`` has the longest token on the way there.
-        self.steps, self.reached = {}, [-1]
-        #: By token, the next shorter one that its label starts with, or -1.
-        self.shorter = [-1] * len(labels)
-        for label in sorted(arcs):
-            node = 0
-            for byte in label:
-                before, node = node, self.steps.setdefault(node << 8 | byte, len(self.reached))
-                if node == len(self.reached):
-                    self.reached.append(self.reached[before])
-            self.shorter[arcs[label]], self.reached[node] = self.reached[node], arcs[label]
+        #: By token, the next shorter one that its label starts with, or -1; and the longest labels by their first four bytes.
+        self.shorter, self.longest = [-1] * len(labels), {}
+        for label, token in arcs.items():
+            self.longest[label[:4]] = max(self.longest.get(label[:4], 1), len(label))
+            self.shorter[token] = next((arcs[label[:k]] for k in range(len(label) - 1, 0, -1) if label[:k] in arcs), -1)
+        self.arcs = arcs
         self.table: dict[int, bool] = {}
         self.words = _Spelt(self)
         self.cut = regex.compile(SPLIT).findall
@@ -122,16 +117,12 @@ class TokenAutomaton:
         """The one path whose labels spell ``word``, found by longest arcs first."""
         path: list[int] = []
         at, last, token, dead, sizes, known = 0, -1, None, set(), self.sizes, self.table.get
-        step, end = self.steps.get, len(word)
+        arc, longest, end = self.arcs.get, self.longest.get, len(word)
         while at < end:
             if token is None:
-                state = 0
-                for byte in word[at:]:
-                    onward = step(state << 8 | byte)
-                    if onward is None:
-                        break
-                    state = onward
-                token = self.reached[state]
+                size = min(longest(word[at:at + 4], 3), end - at)
+                while (token := arc(word[at:at + size])) is None:
+                    size -= 1
             # The way to a position is unique, so a position that failed once fails always.
             while token >= 0 and (last >= 0 and not (known(last << 32 | token) or self.follows(last, token))
                                   or dead and at + sizes[token] in dead):
@@ -214,8 +205,9 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, output: str = "
         for batch in texts:
             ids = [automaton.encode(t or "") for piece in pieces(pa.record_batch([batch], ["text"]))
                    for t in piece.column("text").to_pylist()]
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()),
-                                           pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+            ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            ids = np.concatenate([np.zeros(0, np.int32), *ids])
+            yield pa.ListArray.from_arrays(ends, pa.array(ids))
 
     return docs.withColumn(output, encode("text"))
 
