@@ -64,6 +64,13 @@ DEPENDENCIES = {
     "quarterly_sales_report": ["silver_orders"],
     "incoming_quality_monitor": ["bronze_orders"],
     "serving_rate_report": [],
+    "customer_retention": ["silver_orders"],
+    "bought_together": ["silver_orders"],
+    "revenue_change_drivers": ["silver_orders"],
+    "revenue_restatements": ["bronze_orders"],
+    "region_correction": ["silver_orders"],
+    "order_forecast": ["silver_orders"],
+    "stream_order_history": ["order_message_decode"],
 }
 
 # Registered queries whose result is exactly the result of another reference query.

@@ -1,17 +1,31 @@
-"""Micro-batch upserts of decoded order messages into the versioned silver table."""
+"""Silver from the order stream: upserted per micro-batch, or derived from an append-only history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.operators.silver import DEDUP_TIE_BREAK, build_silver, dedup_latest
+from ordertide.operators.silver import (DEDUP_TIE_BREAK, cast_order_types, dedup_latest, fill_defaults, flag_price_mismatch,
+                                        repair_total_price)
 from ordertide.operators.upsert import upsert
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.sources import tables
-from ordertide.sources.messages import decode_order_messages
+from ordertide.sources.messages import MESSAGE_KEYS, decode_order_messages, quarantined_messages
 
-NEWER_BY = ["ingestion_timestamp"] + DEDUP_TIE_BREAK
+#: Which version of an order is newer: as in batch silver, with the total as it was before its repair.
+NEWER_BY = ["ingestion_timestamp"] + ["received_total" if c == "total_price" else c for c in DEDUP_TIE_BREAK]
+
+
+def order_versions(messages: DataFrame) -> DataFrame:
+    """Every decoded message as a clean order version, its keys in front and ``received_total`` at the end.
+
+    ``received_total`` is the total before repair. It decides ties between versions, so these end alike
+    whether the versions meet in one batch or in several.
+    """
+    filled = decode_order_messages(messages).transform(fill_defaults).transform(cast_order_types)
+    return (filled.withColumn("received_total", F.col("total_price"))
+            .transform(flag_price_mismatch).transform(repair_total_price)
+            .select(*MESSAGE_KEYS, *ORDER_COLUMNS, "received_total"))
 
 
 def upsert_batch(spark: SparkSession, silver_root: str, batch: DataFrame, batch_id: int) -> bool:
@@ -27,7 +41,7 @@ def upsert_batch(spark: SparkSession, silver_root: str, batch: DataFrame, batch_
         return False
     earlier = [v for v in tables.versions(spark, silver_root) if v < version]
     target = spark.read.parquet(tables.version_path(spark, silver_root, earlier[-1])) if earlier else None
-    cleaned = build_silver(decode_order_messages(batch).select(*ORDER_COLUMNS))
+    cleaned = dedup_latest(order_versions(batch).drop(*MESSAGE_KEYS), ["order_id"], NEWER_BY)
     merged = upsert(target, cleaned, ["order_id"], newer_by=NEWER_BY)
     merged.write.mode("errorifexists").parquet(tables.fresh_version_path(spark, silver_root, version))
     return True
@@ -57,26 +71,29 @@ def stream_to_silver(messages: DataFrame, silver_root: str, checkpoint: str,
 
 
 def read_silver(spark: SparkSession, silver_root: str) -> DataFrame | None:
-    return tables.read_latest(spark, silver_root)
-
+    silver = tables.read_latest(spark, silver_root)
+    return None if silver is None else silver.select(*ORDER_COLUMNS)
 
 
 def append_batch_history(spark: SparkSession, history_root: str, batch: DataFrame, batch_id: int) -> bool:
-    """Append one cleaned micro-batch to the history as its own folder; skip it if complete.
+    """Append the order versions of one micro-batch to the history as a folder of their own.
 
-    Each batch costs a write of its own rows only. Returns whether it was written.
+    Each batch costs a write of its own rows only. Messages that can't be decoded go to ``quarantine``
+    under the history. A batch that is already complete is skipped. Returns whether it was written.
     """
-    if tables.version_path(spark, history_root, batch_id + 1):
+    version = batch_id + 1
+    if tables.version_path(spark, history_root, version):
         return False
-    cleaned = build_silver(decode_order_messages(batch).select(*ORDER_COLUMNS))
-    cleaned.write.mode("errorifexists").parquet(tables.fresh_version_path(spark, history_root, batch_id + 1))
+    for rows, root in ((quarantined_messages(batch), f"{history_root}/quarantine"), (order_versions(batch), history_root)):
+        if not tables.version_path(spark, root, version):
+            rows.write.mode("errorifexists").parquet(tables.fresh_version_path(spark, root, version))
     return True
 
 
 def stream_to_history(messages: DataFrame, history_root: str, checkpoint: str,
                       processing_time: str | None = "2 minutes", available_now: bool = False
                       ) -> StreamingQuery:
-    """Keep an append-only history of cleaned micro-batches; silver is derived from it.
+    """Keep an append-only history of every order version; silver is derived from it.
 
     This is the large-table form of ``stream_to_silver``: a batch never rewrites
     earlier data, and ``silver_from_history`` yields the same rows as upserting
@@ -96,8 +113,15 @@ def stream_to_history(messages: DataFrame, history_root: str, checkpoint: str,
     return writer.start()
 
 
+def _stored_versions(spark: SparkSession, history_root: str) -> DataFrame:
+    return spark.read.parquet(*[tables.version_path(spark, history_root, v) for v in tables.versions(spark, history_root)])
+
+
+def read_history(spark: SparkSession, history_root: str) -> DataFrame:
+    """Every order version once, also if its message was delivered again in a later batch."""
+    return _stored_versions(spark, history_root).dropDuplicates(MESSAGE_KEYS)
+
+
 def silver_from_history(spark: SparkSession, history_root: str) -> DataFrame:
-    """Silver as the newest version of every order in the history (silver tie-break order)."""
-    paths = [tables.version_path(spark, history_root, v) for v in tables.versions(spark, history_root)]
-    history = spark.read.parquet(*paths).select(*ORDER_COLUMNS)
-    return dedup_latest(history, ["order_id"], NEWER_BY)
+    """Silver as the newest version of every order in the history."""
+    return dedup_latest(_stored_versions(spark, history_root), ["order_id"], NEWER_BY).select(*ORDER_COLUMNS)

@@ -152,3 +152,20 @@ def test_history_stream_gives_the_same_silver(spark):
                           available_now=True).awaitTermination()
     want = build_silver(decode_order_messages(df).select(*ORDER_COLUMNS))
     assert sorted(silver_from_history(spark, root).collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_total_as_received_decides_ties_across_batches(spark):
+    from ordertide.streaming.silver_stream import read_history, silver_from_history, stream_to_history
+    folder, silver, history = (scratch_path(spark, n) for n in ("msgs-t", "silver-t", "history-t"))
+    rows = [("orders", 0, i, datetime(2024, 6, 1, 12), None,
+             _payload(order_id="T", quantity=1, unit_price=5.0, total_price=total, region=region, order_timestamp="2024-06-01"))
+            for i, (total, region) in enumerate([(9.0, "Africa"), (7.0, "Europe")])]
+    df = spark.createDataFrame(rows + [("orders", 0, 2, datetime(2024, 6, 1, 12), None, "no JSON")], MESSAGE_SCHEMA)
+    for i, part in enumerate([df.where("msg_offset = 0"), df]):
+        part.write.parquet(f"{folder}/w{i}")
+        for start, root in ((stream_to_silver, silver), (stream_to_history, history)):
+            start(spark.readStream.schema(df.schema).parquet(f"{folder}/*"), root, f"{root}-ckpt", available_now=True).awaitTermination()
+    want = build_silver(decode_order_messages(df).select(*ORDER_COLUMNS)).collect()
+    assert want[0]["region"] == "Africa"
+    assert read_silver(spark, silver).collect() == silver_from_history(spark, history).collect() == want
+    assert sorted(r["received_total"] for r in read_history(spark, history).collect()) == [7.0, 9.0]

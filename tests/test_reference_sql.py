@@ -8,10 +8,10 @@ import duckdb
 import pytest
 
 from ordertide.operators.sql import reference_queries
-from ordertide.plans import enrichment, messages, orders, quality, training, upkeep
+from ordertide.plans import analysis, enrichment, messages, orders, quality, training, upkeep
 from tests.conftest import assert_same_rows
 
-JOB_MODULES = [orders, enrichment, quality, upkeep, messages, training]
+JOB_MODULES = [orders, analysis, enrichment, quality, upkeep, messages, training]
 
 # Jobs whose rows come back in a defined order.
 ORDERED = {"region_day_revenue", "revenue_trend", "daily_revenue_listing", "label_distribution"}
