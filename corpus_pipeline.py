@@ -30,13 +30,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates the document with the smallest id stays.
 
-    Rows that repeat that document in full stay with it. Documents without words belong to no
-    group and stay, as do groups in which no document has an id.
+    Rows that repeat that document in full stay with it; members without an id go. Documents without
+    words belong to no group and stay, as do groups in which no document has an id.
     """
     report = free_name(docs, "near_duplicates")
     linked = near_duplicates.link_near_duplicates(docs, report=report)
-    leads = F.col(report)["component_id"] == F.col("doc_id")
-    return linked.filter(F.coalesce(leads, F.lit(True))).select(docs.columns)
+    lead = F.col(report)["component_id"]
+    return linked.filter(lead.isNull() | (lead == F.col("doc_id"))).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

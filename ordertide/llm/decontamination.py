@@ -104,6 +104,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: int = 5, th
 
     An item counts if tiles of at least ``least`` words cover ``threshold`` of its words. Items
     with fewer words than that, or without id or text, match nothing; neither do null texts.
+    A column that is already named ``output`` is replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
