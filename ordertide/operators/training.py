@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import Column, DataFrame, Observation, functions as F
 
-from ordertide.operators.positions import row_positions
+from ordertide.operators.positions import running_sums
 
 CONVERSATION_TYPE = "array<struct<role:string,text:string>>"
 
@@ -59,18 +59,34 @@ def training_examples(tickets: DataFrame, include_labels: bool = True,
 
 def train_val_split(examples: DataFrame, order_by: list[str] | None = None,
                     fraction: float = 0.8) -> DataFrame:
-    """Mark the first floor(fraction × N) rows in ``order_by`` order 'train', the rest 'validation'.
+    """Mark the first floor(fraction × N) rows in ``order_by`` order (nulls last) 'train', the rest 'validation'.
 
-    Positions come from range-partitioned counts and offsets, so no single task
-    sorts the whole table.
+    The border is found from row counts per key, so texts are compared with it where they lie
+    and not shuffled. Only the rows of the key on the border are grouped, to divide them exactly.
     """
     order_by = order_by or ["ticket_id"]
-    n = examples.count()
-    cut = int(fraction * n)
-    positioned = row_positions(examples, order_by)
-    return positioned.select(*examples.columns,
-                             F.when(F.col("_position") <= cut, F.lit("train"))
-                             .otherwise(F.lit("validation")).alias("split"))
+    flags = {f"_none_{c}": F.col(c).isNull() for c in order_by}
+    order = [name for c in order_by for name in (f"_none_{c}", c)]
+    sizes = examples.groupBy(*order_by).agg(F.count(F.lit(1)).alias("_rows")).withColumns(flags)
+    placed = running_sums(sizes, order, ["_rows"])
+    cut = int(fraction * (placed.agg(F.max("_rows_cum")).first()[0] or 0))
+    border = placed.where(F.col("_rows_cum") > cut).orderBy("_rows_cum").first()
+    if border is None:
+        return examples.withColumn("split", F.lit("train"))
+    own = F.struct(*[part for c in order_by for part in (F.col(c).isNull(), F.col(c))])
+    at = F.struct(*[F.lit(border[c]).cast(placed.schema[c].dataType) for c in order])
+    split = examples.withColumn("split", F.when(own < at, "train").otherwise("validation"))
+    left = cut - (border["_rows_cum"] - border["_rows"])
+    if not left:
+        return split
+    # Equal rows of the border's key become one row with their number, which is then divided.
+    same = running_sums(examples.where(own == at).groupBy(*examples.columns).agg(F.count(F.lit(1)).alias("_n")),
+                        examples.columns, ["_n"])
+    same = same.select(*examples.columns, F.col("_n").cast("int"), F.greatest(F.lit(0), F.least("_n", left - F.col("_n_cum") + F.col("_n")))
+                       .cast("int").alias("_train"))
+    copies = F.concat(F.array_repeat(F.lit("train"), F.col("_train")),
+                      F.array_repeat(F.lit("validation"), F.col("_n") - F.col("_train")))
+    return split.where(own != at).unionByName(same.select(*examples.columns, F.explode(copies).alias("split")))
 
 
 def ticket_text(tickets: DataFrame) -> DataFrame:

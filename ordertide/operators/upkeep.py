@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ordertide.functions.timestamps import utc_date
-from ordertide.operators.positions import row_positions
+from ordertide.operators.positions import running_sums
 from ordertide.operators.quality import check_constraints, order_constraints
 from ordertide.operators.silver import build_silver, dedup_latest
 from ordertide.schemas import ORDER_COLUMNS
@@ -123,20 +123,28 @@ def _all_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
-def _rank_code(df: DataFrame, col: str, bits: int) -> DataFrame:
-    """Add ``_code_<col>``: the value's rank among distinct values scaled to ``bits`` bits.
+def _quantile_code(df: DataFrame, col: str, bits: int) -> Column:
+    """Which of ``2 ** bits`` parts of the rows, in order of ``col``, a value lies in; NULL lies in the last.
 
-    Ranks come from range-partitioned positions, so no single task orders the
-    distinct values. NULL sorts last and gets the highest code.
+    A value that fills several parts is dealt over them by a hash of the row, so all parts hold about the same
+    number of rows. The parts' first values, the only rows that reach the driver, become an array in the
+    expression, so ``df`` needs no join.
     """
-    distinct = df.select(col).distinct()
-    pos = row_positions(distinct, [col])
-    n = pos.agg(F.max("_position").alias("_n"))
-    codes = pos.crossJoin(F.broadcast(n)).select(
-        F.col(col).alias("_v"),
-        F.floor((F.col("_position") - 1) * F.lit(float(2 ** bits)) / F.col("_n")).cast("long")
-        .alias(f"_code_{col}"))
-    return df.join(codes, F.col(col).eqNullSafe(F.col("_v")), "left").drop("_v")
+    parts = 2 ** bits
+    placed = running_sums(df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n")), [col], ["_n"])
+    total = placed.agg(F.max("_n_cum").alias("_all"))
+    firsts = (placed.crossJoin(F.broadcast(total))
+              .groupBy(F.floor((F.col("_n_cum") - F.col("_n")) * F.lit(parts) / F.col("_all")).alias("part"))
+              .agg(F.min(col).alias("first")).orderBy("part").collect())
+    last = F.lit(parts - 1)
+    if not firsts:
+        return last.cast("long")
+    starts = [int(r["part"]) for r in firsts]
+    bounds = F.array(*[F.lit(r["first"]) for r in firsts])
+    at = F.size(F.filter(bounds, lambda first: first <= F.col(col))) - 1
+    widths = F.array(*[F.lit(b - a) for a, b in zip(starts, starts[1:] + [parts])])
+    code = F.get(F.array(*map(F.lit, starts)), at) + F.pmod(F.xxhash64(F.lit(col), *df.columns), F.get(widths, at))
+    return F.when(F.col(col).isNull(), last).otherwise(code).cast("long")
 
 
 def z_value(a: Column, b: Column, bits: int = 16) -> Column:
@@ -149,18 +157,17 @@ def z_value(a: Column, b: Column, bits: int = 16) -> Column:
 
 
 def zorder_table(df: DataFrame, cols: tuple[str, str] = ("region", "event_date"),
-                 n_files: int = 8, bits: int = 16) -> DataFrame:
+                 n_files: int = 8, bits: int = 6) -> DataFrame:
     """Rows clustered on a z-order of two columns, ready to be written as ``n_files`` files.
 
     Each range of the z-value covers a narrow range of both columns, so Parquet
     min/max statistics let filters on either column skip most files.
     """
     first, second = cols
-    coded = _rank_code(_rank_code(df, first, bits), second, bits)
-    z = z_value(F.col(f"_code_{first}"), F.col(f"_code_{second}"), bits)
-    return (coded.withColumn("_z", z)
-            .repartitionByRange(n_files, "_z").sortWithinPartitions("_z", first, second)
-            .drop("_z", f"_code_{first}", f"_code_{second}"))
+    z = z_value(_quantile_code(df, first, bits), _quantile_code(df, second, bits), bits)
+    return (df.withColumns({"_z": z, "_spread": F.xxhash64(*df.columns)})
+            .repartitionByRange(n_files, "_z", "_spread").sortWithinPartitions("_z", first, second)
+            .drop("_z", "_spread"))
 
 
 def write_zordered(df: DataFrame, dst: str, cols: tuple[str, str] = ("region", "event_date"),

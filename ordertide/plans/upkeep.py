@@ -110,8 +110,10 @@ def partitioned_silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue exported as JSON records and read back with an inferred schema."""
-    dst = scratch_path(spark, "daily_revenue_json")
-    back = tables.json_records(gold.daily_revenue(silver_orders(spark, data_dir)), dst)
-    return back.select("region", "event_date", "revenue", "order_count", "total_units_sold",
-                       "avg_order_value", "max_order_value", "min_order_value")
+    """Daily revenue exported as JSON records and read back with an inferred schema.
+
+    Dates come back as text; other columns keep their type, also where no row has a value.
+    """
+    daily = gold.daily_revenue(silver_orders(spark, data_dir))
+    back = tables.json_records(daily, scratch_path(spark, "daily_revenue_json"))
+    return back.select(*[F.col(c).cast("string" if kind == "date" else kind).alias(c) for c, kind in daily.dtypes])

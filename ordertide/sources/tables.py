@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ordertide.sources import fs
 
@@ -142,6 +142,13 @@ def write_new_version(df: DataFrame, root: str, num_files: int | None = None) ->
 
 
 def json_records(df: DataFrame, path: str) -> DataFrame:
-    """Export rows as JSON records and read them back with an inferred schema."""
-    df.write.mode("errorifexists").json(path)
-    return df.sparkSession.read.json(path)
+    """Export rows as JSON records and read them back with an inferred schema.
+
+    Nulls are written, so a column without any value is still there (as text). A table without rows
+    leaves nothing to infer from and comes back with its own schema.
+    """
+    written = Observation("json_records")
+    (df.observe(written, F.count(F.lit(1)).alias("rows"))
+     .write.mode("errorifexists").option("ignoreNullFields", "false").json(path))
+    reader = df.sparkSession.read
+    return (reader if written.get.get("rows") else reader.schema(df.schema)).json(path)

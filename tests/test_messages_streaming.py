@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -102,6 +102,19 @@ def test_bronze_stream_survives_restarts_and_new_columns(spark):
     assert bronze.select(*ORDER_COLUMNS).where("ingestion_timestamp IS NULL").count() == 0
 
 
+def test_schema_memory_keeps_fields_of_old_files(spark, monkeypatch):
+    from ordertide.streaming import ingest
+    folder, memory = scratch_path(spark, "land-m"), scratch_path(spark, "fields")
+    _write_wave(folder, "w0", [{"order_id": "a", "channel": "web"}])
+    assert ingest.discover_schema(spark, f"{folder}/*", memory).fieldNames()[-1] == "channel"
+    # With a negative overlap the first file counts as seen, so only the memory knows its field.
+    monkeypatch.setattr(ingest, "OVERLAP", -timedelta(hours=1))
+    assert ingest.discover_schema(spark, f"{folder}/*", memory).fieldNames()[-1] == "channel"
+    monkeypatch.setattr(ingest, "OVERLAP", timedelta(hours=1))
+    _write_wave(folder, "w1", [{"order_id": "b", "coupon": "x"}])
+    assert ingest.discover_schema(spark, f"{folder}/*", memory).fieldNames()[-2:] == ["channel", "coupon"]
+
+
 def test_silver_stream_equals_batch_and_skips_replays(spark):
     folder, root, ckpt = (scratch_path(spark, n) for n in ("msgs", "silver", "ckpt"))
     rows = [("orders", 0, i, datetime(2024, 6, 1, 12, i % 7), None,

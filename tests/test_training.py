@@ -47,6 +47,17 @@ def test_split_is_first_eighty_percent_by_ticket(spark):
     assert all(r["ticket_id"] >= last_train for r in out if r["split"] == "validation")
 
 
+def test_split_divides_the_key_on_the_border(spark):
+    rows = [("T1", "p", "r")] * 3 + [("T2", "p", "r")] * 5 + [("T2", "q", "r")] * 4 + [(None, "p", None)] * 3
+    df = spark.createDataFrame(rows, "ticket_id string, prompt string, response string")
+    for fraction in (0.0, 0.2, 0.5, 0.8, 0.9, 1.0):
+        out = training.train_val_split(df, fraction=fraction).collect()
+        assert sorted((tuple(r)[:3] for r in out), key=repr) == sorted(rows, key=repr)
+        train = [r["ticket_id"] or "none" for r in out if r["split"] == "train"]
+        assert sorted(train, key=lambda t: (t == "none", t)) == [r[0] or "none" for r in rows][:math.floor(fraction * 15)]
+    assert training.train_val_split(df.limit(0)).count() == 0
+
+
 def test_label_distribution(spark):
     rows = training.label_distribution(_tickets(spark)).collect()
     cats = [(r["label_value"], r["ticket_count"]) for r in rows if r["label_name"] == "category"]

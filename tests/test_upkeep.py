@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from ordertide.operators import enrich, upkeep
 from ordertide.operators.positions import row_positions, running_sums
 from ordertide.plans.orders import silver_orders
 from ordertide.session import scratch_path
+from ordertide.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +76,31 @@ def test_zorder_and_compaction_keep_rows(spark, sf0001):
     assert sorted(spark.read.parquet(big).collect()) == sorted(silver.collect())
 
 
+def test_zorder_lets_filters_on_either_column_skip_files(spark, sf0001):
+    dst = scratch_path(spark, "z-files")
+    upkeep.write_zordered(silver_orders(spark, sf0001), dst, n_files=16)
+    files = (spark.read.parquet(dst).groupBy(F.input_file_name())
+             .agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("region", "event_date") for f in (F.min, F.max)]).collect())
+    assert len(files) == 16
+    for column, value in (("region", "Europe"), ("region", "North America"), ("event_date", date(2024, 3, 10)), ("event_date", date(2024, 10, 5))):
+        assert sum(f[f"min_{column}"] is not None and f[f"min_{column}"] <= value <= f[f"max_{column}"] for f in files) <= 8
+
+
+def test_zorder_spreads_one_value_over_files(spark):
+    df = spark.range(4000).select("id", F.lit("Europe").alias("region"), F.lit(None).cast("date").alias("event_date"))
+    dst = scratch_path(spark, "z-one")
+    upkeep.write_zordered(df, dst, n_files=4)
+    sizes = [r["count"] for r in spark.read.parquet(dst).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) == 4 and max(sizes) < 2000
+
+
+def test_json_export_keeps_columns_without_values(spark):
+    df = spark.createDataFrame([(1, None), (2, None)], "a long, b double")
+    back = tables.json_records(df, scratch_path(spark, "json-nulls"))
+    assert back.columns == ["a", "b"] and sorted(map(tuple, back.collect())) == [(1, None), (2, None)]
+    assert tables.json_records(df.limit(0), scratch_path(spark, "json-empty")).columns == ["a", "b"]
+
+
 def test_z_value_interleaves_bits(spark):
     df = spark.createDataFrame([(0b11, 0b00), (0b00, 0b11), (0b10, 0b01)], "a long, b long")
     got = [r[0] for r in df.select(upkeep.z_value(F.col("a"), F.col("b"), bits=2)).collect()]
