@@ -1,10 +1,9 @@
 """Toxicity by nearest labelled examples under TF-IDF cosine.
 
-Only terms that mostly stand in toxic examples span the vector space, so ordinary
-words neither help nor hide a match. Examples are searched
-exactly through an inverted index whose postings come in blocks with their largest
-weight: blocks that can't reach the best neighbours found so far are skipped. The
-neighbours vote by similarity and are returned as evidence.
+All terms of the examples span the vector space, so every text with a known word has
+neighbours. Terms weigh more the more surprisingly often they stand in toxic examples, so
+ordinary words don't hide a match. Each text is compared with all examples through an inverted
+index. The neighbours vote by similarity and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -13,15 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ordertide.llm.words import PUNCTUATION, Words, map_pieces, pieces, scan
-from ordertide.session import scratch_path, ship_package
-
-#: Words count as terms and so do their beginnings of so many bytes, which inflected forms share.
-BEGINNINGS = (4, 6, 8)
-#: Examples in one block of postings.
-BLOCK = 64
+from ordertide.session import ship_package
+
+#: A term is the beginning of a word, of so many bytes at most, which inflected forms share.
+STEM = 8
+#: Terms in more than this share of the examples are common.
+COMMON = 0.05
+#: Texts that are searched together.
+TOGETHER = 64
 SCORE = "score double, evidence array<struct<doc_id:long,similarity:double,toxic:int>>"
 _SCORE_TYPE = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.struct([
     ("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())])))])
@@ -30,13 +31,7 @@ _SCORE_TYPE = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.struc
 def _term_counts(words: Words, known: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Rows, terms and counts of a piece's words; with ``known`` (sorted) only its terms, by position."""
     rows = np.repeat(np.arange(len(words.rows) - 1), np.diff(words.rows))
-    spans = words.hashes()
-    found, codes = [rows], [spans(words.starts, words.ends)]
-    for size in BEGINNINGS:
-        long = words.ends - words.starts > size
-        found.append(rows[long])
-        codes.append(spans(words.starts[long], words.starts[long] + size))
-    rows, codes = np.concatenate(found), np.concatenate(codes)
+    codes = words.hashes()(words.starts, np.minimum(words.ends, words.starts + STEM))
     if known is not None:
         at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
         found = known[at] == codes
@@ -50,89 +45,94 @@ def _term_counts(words: Words, known: np.ndarray | None = None) -> tuple[np.ndar
 
 
 class NeighbourIndex:
-    """Labelled examples as unit vectors over ``terms``, in an inverted index with block maxima."""
-
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, doc_ids: np.ndarray, toxic: np.ndarray,
-                 entries: tuple[np.ndarray, np.ndarray, np.ndarray], prior: float, neighbours: int):
-        """``entries`` holds example, term and count of each posting; ``prior`` is the share of toxic
-        examples among those without any of the terms."""
-        self.terms, self.idf, self.doc_ids, self.toxic = terms, idf, doc_ids, toxic
-        self.prior, self.neighbours = prior, neighbours
-        example, term, count = entries
-        weight = (1 + np.log(count)) * idf[term]
-        weight /= np.sqrt(np.bincount(example, weight ** 2, len(doc_ids)))[example]
-        order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        self.blocks = -(-len(doc_ids) // BLOCK)
-        cells = term[order] * self.blocks + self.example // BLOCK
-        self.bounds = np.searchsorted(cells, np.arange(len(terms) * self.blocks + 1))
-        self.largest = np.zeros(len(terms) * self.blocks)
-        np.maximum.at(self.largest, cells, self.weight)
-        self.largest = self.largest.reshape(len(terms), self.blocks)
-
-    def search(self, term: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The most similar examples and their cosines, best first."""
-        query = (1 + np.log(count)) * self.idf[term]
-        query = query / np.sqrt((query ** 2).sum())
-        ceiling = query @ self.largest[term]
-        best, found = np.zeros(0), np.zeros(0, int)
-        for block in np.argsort(-ceiling, kind="stable"):
-            if ceiling[block] <= 0 or len(best) == self.neighbours and ceiling[block] <= best[-1]:
-                break
-            cells = term * self.blocks + block
-            spans = [slice(a, b) for a, b in zip(self.bounds[cells], self.bounds[cells + 1])]
-            dots = np.bincount(np.concatenate([self.example[s] for s in spans]) - block * BLOCK,
-                               np.concatenate([self.weight[s] * q for s, q in zip(spans, query)]), BLOCK)
-            hits = np.flatnonzero(dots)
-            best, found = np.r_[best, dots[hits]], np.r_[found, hits + block * BLOCK]
-            keep = np.lexsort((found, -best))[:self.neighbours]
-            best, found = best[keep], found[keep]
-        return found, best
+    """Labelled examples as unit vectors over all their terms, in an inverted index.
+
+    Terms of many examples are kept as rows of a matrix, which multiply faster than long lists of postings.
+    """
+
+    def __init__(self, doc_ids: np.ndarray, toxic: np.ndarray, example: np.ndarray, term: np.ndarray, count: np.ndarray,
+                 neighbours: int):
+        """``example`` (ascending), ``term`` and ``count`` hold one entry for each term of an example."""
+        self.doc_ids, self.toxic, self.neighbours = doc_ids, toxic, neighbours
+        self.prior = float(toxic.mean()) if len(toxic) else 0.0
+        order = np.argsort(term, kind="stable")
+        term, self.example = term[order], example[order].astype(np.int32)
+        starts = np.flatnonzero(np.r_[True, term[1:] != term[:-1]][:len(term)])
+        self.terms, self.bounds = term[starts], np.r_[starts, len(term)]
+        df = np.diff(self.bounds)
+        marks = np.add.reduceat(toxic[self.example], starts) if len(starts) else df
+        idf = np.log((1 + len(doc_ids)) / (1 + df)) + 1
+        self.importance = (idf * np.sqrt(1 + _surprise(marks, df, self.prior))).astype(np.float32)
+        weight = (1 + np.log(count[order])).astype(np.float32) * np.repeat(self.importance, df)
+        weight /= np.sqrt(np.bincount(self.example, weight ** 2, len(doc_ids))).astype(np.float32)[self.example]
+        self.weight = weight
+        common = np.flatnonzero(df > COMMON * len(doc_ids))
+        self.row = np.full(len(df), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(doc_ids)), np.float32)
+        for row, (start, end) in enumerate(zip(self.bounds[common], self.bounds[common + 1])):
+            self.matrix[row, self.example[start:end]] = weight[start:end]
+
+    def search(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The most similar examples of ``size`` texts and their cosines, best first; ``rows`` ascend."""
+        query = (1 + np.log(counts)).astype(np.float32) * self.importance[terms]
+        query /= np.sqrt(np.bincount(rows, query ** 2, size)).astype(np.float32)[rows]
+        common = self.row[terms] >= 0
+        dense = np.zeros((size, len(self.matrix)), np.float32)
+        dense[rows[common], self.row[terms[common]]] = query[common]
+        cosines = dense @ self.matrix
+        rows, terms, query = rows[~common], terms[~common], query[~common]
+        bounds = np.searchsorted(rows, np.arange(size + 1))
+        for row, (first, last) in enumerate(zip(bounds, bounds[1:])):
+            starts, ends = self.bounds[terms[first:last]], self.bounds[terms[first:last] + 1]
+            if len(starts):
+                spans = [slice(*span) for span in zip(starts.tolist(), ends.tolist())]
+                weights = np.concatenate([self.weight[s] for s in spans]) * np.repeat(query[first:last], ends - starts)
+                cosines[row] += np.bincount(np.concatenate([self.example[s] for s in spans]), weights, len(self.doc_ids))
+        k = min(self.neighbours, len(self.doc_ids))
+        found = np.sort(np.argpartition(cosines, -k, axis=1)[:, -k:], axis=1)
+        # Single precision leaves differences in the last digits, which depend on the texts searched together.
+        similar = np.round(np.take_along_axis(cosines, found, 1).astype(float), 5)
+        best = np.argsort(-similar, axis=1, kind="stable")
+        return np.take_along_axis(found, best, 1), np.take_along_axis(similar, best, 1)
 
     def score(self, texts: pa.Array) -> pa.Array:
         """Votes weighted by similarity, with a tenth of a vote for the prior, so hardly similar examples don't decide."""
-        out = [{"score": self.prior, "evidence": []}] * len(texts)
+        scores, sizes, evidence = np.full(len(texts), self.prior), np.zeros(len(texts), int), []
         if len(self.terms):
             rows, terms, counts = _term_counts(scan(texts, PUNCTUATION, lower=True), self.terms)
-            for row in np.unique(rows):
-                own = slice(*np.searchsorted(rows, [row, row + 1]))
-                found, similar = self.search(terms[own], counts[own])
-                score = ((similar * self.toxic[found]).sum() + 0.1 * self.prior) / (similar.sum() + 0.1)
-                out[row] = {"score": float(score), "evidence": [
-                    {"doc_id": int(self.doc_ids[f]), "similarity": float(s), "toxic": int(self.toxic[f])}
-                    for f, s in zip(found, similar)]}
-        return pa.array(out, _SCORE_TYPE)
-
-
-def _surprise(toxic: Column, n: Column, rate: float) -> Column:
-    """Log-likelihood ratio of a term's toxic examples against the overall rate."""
-    def part(seen: Column, share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / (n * share))).otherwise(0.0)
-
-    return 2 * (part(toxic, rate) + part(n - toxic, 1 - rate))
-
-
-def _evidence(sizes: list[tuple[int, int]], rate: float) -> tuple[int, float]:
-    """Examples and surprise that a term needs, from the number of terms (second) in so many examples (first).
-
-    A term reaches a surprise of s by chance with a probability of at most exp(-s / 2). Terms in too few
-    examples to stand out among all others are left out, so that they don't raise the bar for the rest.
-    """
-    df, terms = np.array(sorted(sizes), float).reshape(-1, 2).T
-    above = np.log(np.cumsum(terms[::-1])[::-1])
-    enough = np.flatnonzero(above + df * np.log(rate) <= 0)
-    return (int(df[enough[0]]), float(2 * above[enough[0]])) if len(enough) else (1, float("inf"))
-
-
-def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 4096,
-                 min_share: float = 0.75, neighbours: int = 15) -> NeighbourIndex:
+            for start in range(0, len(texts), TOGETHER):
+                size = min(TOGETHER, len(texts) - start)
+                own = slice(*np.searchsorted(rows, [start, start + size]))
+                found, similar = self.search(rows[own] - start, terms[own], counts[own], size)
+                total = similar.sum(axis=1)
+                scores[start:start + size] = ((similar * self.toxic[found]).sum(axis=1) + 0.1 * self.prior) / (total + 0.1)
+                hits = similar > 0
+                sizes[start:start + size] = hits.sum(axis=1)
+                evidence.append((found[hits], similar[hits]))
+        found, similar = (np.concatenate(part) for part in zip(*evidence)) if evidence else (np.zeros(0, int), np.zeros(0))
+        neighbours = pa.StructArray.from_arrays(
+            [pa.array(self.doc_ids[found], pa.int64()), pa.array(similar, pa.float64()), pa.array(self.toxic[found], pa.int32())],
+            fields=list(_SCORE_TYPE.field("evidence").type.value_type))
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), neighbours)
+        return pa.StructArray.from_arrays([pa.array(scores), lists], fields=list(_SCORE_TYPE))
+
+
+def _surprise(toxic: np.ndarray, n: np.ndarray, rate: float) -> np.ndarray:
+    """Log-likelihood ratio of terms' toxic examples against the overall rate; 0 for terms that are not above it."""
+    def part(seen: np.ndarray, share: float) -> np.ndarray:
+        return seen * np.log(np.maximum(seen, 1) / np.maximum(n * share, 1e-9))
+
+    return np.where(toxic > rate * n, 2 * np.maximum(part(toxic, rate) + part(n - toxic, 1 - rate), 0), 0)
+
+
+def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, neighbours: int = 15) -> NeighbourIndex:
     """Index labelled documents; ``labels`` has ``doc_id, toxic`` (0 or 1).
 
     About ``max_examples`` labelled ids, chosen by a hash, serve as examples; exact copies of a
-    text count once. This bounds the index, which every executor gets. Terms are those whose
-    toxic share is at least ``min_share`` and so surprising that chance alone would give at most one such
-    term, so few labels need less evidence than many. Ids with several labels
-    are toxic if one is; null labels and ids are left out. Without usable labels every score is 0.
+    text count once. This bounds the index, which every executor gets. All terms of the examples are indexed.
+    Ids with several labels are toxic if one is; null labels and ids are left out. Without usable labels
+    every score is 0.
     """
     labels = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = max_examples / max(1, labels.count())
@@ -144,37 +144,24 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
 
     def count(piece: pa.RecordBatch) -> pa.RecordBatch:
         rows, codes, counts = _term_counts(scan(piece.column("text"), PUNCTUATION, lower=True))
-        return pa.record_batch([piece.column("doc_id").take(pa.array(rows)), piece.column("toxic").take(pa.array(rows)),
-                                pa.array(codes.view(np.int64)), pa.array(counts.astype(np.int32))],
-                               ["doc_id", "toxic", "term", "n"])
-
-    path, schema = scratch_path(docs.sparkSession, "example-terms"), "doc_id long, toxic int, term long, n int"
-    map_pieces(texts, count, schema).write.parquet(path)
-    entries = docs.sparkSession.read.schema(schema).parquet(path)
-    size, toxic = entries.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).agg(F.count("*"), F.sum("toxic")).first()
-    rate = min(max((toxic or 0) / max(size, 1), 1e-6), 1 - 1e-6)
-    seen = entries.groupBy("term").agg(F.count("*").alias("df"), F.sum("toxic").alias("toxic"))
-    least, surprise = _evidence(seen.groupBy("df").count().collect(), rate)
-    terms = (seen.filter(F.col("df") >= least)
-             .withColumn("surprise", _surprise(F.col("toxic"), F.col("df"), rate))
-             .filter((F.col("surprise") >= surprise) & (F.col("toxic") >= min_share * F.col("df"))).orderBy(F.desc("surprise"), "term").limit(max_terms)
-             .select("term", "df"))
-    # At most max_terms terms of each example come here.
-    rows = entries.join(F.broadcast(terms), "term").toPandas()
-    codes = rows["term"].to_numpy(np.int64).view(np.uint64)
-    known, first, term = np.unique(codes, return_index=True, return_inverse=True)
-    ids, lead, example = np.unique(rows["doc_id"], return_index=True, return_inverse=True)
-    labelled = rows["toxic"].to_numpy(int)[lead]
-    idf = np.log((1 + size) / (1 + rows["df"].to_numpy(float)[first])) + 1
-    prior = max(0, (toxic or 0) - labelled.sum()) / max(1, size - len(ids))
-    return NeighbourIndex(known, idf, ids.astype(np.int64), labelled, (example, term, rows["n"].to_numpy(float)),
-                          float(prior), neighbours)
+        bounds = pa.array(np.searchsorted(rows, np.arange(len(piece) + 1)), pa.int32())
+        return pa.record_batch([piece.column("doc_id"), piece.column("toxic"),
+                                pa.ListArray.from_arrays(bounds, pa.array(codes.view(np.int64))),
+                                pa.ListArray.from_arrays(bounds, pa.array(counts.astype(np.int32)))],
+                               ["doc_id", "toxic", "terms", "counts"])
+
+    # Only the terms of the chosen examples come here.
+    found = map_pieces(texts, count, "doc_id long, toxic int, terms array<long>, counts array<int>").toArrow()
+    found = found.sort_by("doc_id").combine_chunks()
+    terms, counts = (found[c].combine_chunks() for c in ("terms", "counts"))
+    return NeighbourIndex(found["doc_id"].to_numpy(), found["toxic"].to_numpy(), terms.value_parent_indices().to_numpy(),
+                          terms.flatten().to_numpy().view(np.uint64), counts.flatten().to_numpy(), neighbours)
 
 
 def score_toxicity(docs: DataFrame, index: NeighbourIndex, output: str = "toxicity") -> DataFrame:
     """Add a struct with ``score`` (0 to 1) and ``evidence`` (neighbours) of each whole text.
 
-    Texts without any indexed term, empty and null ones included, get the index's prior.
+    Texts without any known term, empty and null ones included, get the share of toxic examples.
     A column that is already named ``output`` is replaced.
     """
     ship_package(docs.sparkSession)

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -185,6 +186,25 @@ def test_toxic_texts_are_found_with_few_labels(spark):
     assert {r.score >= 0.5 for r in got if r["toxic"] == 0} == {False}
 
 
+def test_toxicity_compares_ordinary_texts_with_all_examples(spark):
+    # Texts and labels are made up for the test.
+    random.seed(4)
+    plain = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("alo", "eni", "iru", "osa", "uve")]
+    texts = [random.sample(plain, 12) + ["scum"] * (i % 8 == 0) for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(t), int(i % 8 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    index = toxicity.fit_examples(docs, docs.filter("doc_id < 40").select("doc_id", "toxic"))
+    got = {r.doc_id: r.evidence for r in toxicity.score_toxicity(docs, index).select("doc_id", "toxicity.evidence").collect()}
+    terms = {t: i for i, t in enumerate(sorted({w for t in texts[:40] for w in t}))}
+    seen = [sum(t in text for text in texts[:40]) for t in terms]
+    marks = [sum(t in text for text in texts[:40:8]) for t in terms]
+    weights = (np.log(41 / (1 + np.array(seen))) + 1) * np.sqrt(1 + toxicity._surprise(np.array(marks), np.array(seen), 5 / 40))
+    vectors = np.array([[weights[i] * (t in text) for t, i in terms.items()] for text in texts])
+    cosines = vectors @ vectors[:40].T / np.outer(*(np.linalg.norm(v, axis=1) for v in (vectors, vectors[:40])))
+    for i, evidence in got.items():
+        assert evidence and np.allclose([e.similarity for e in evidence], np.sort(cosines[i])[::-1][:len(evidence)], atol=1e-4)
+        assert np.allclose([cosines[i, e.doc_id] for e in evidence], [e.similarity for e in evidence], atol=1e-4)
+
+
 def test_network_beats_word_counts_on_unseen_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
