@@ -16,21 +16,45 @@ from ordertide.sources.messages import MESSAGE_KEYS, decode_order_messages, quar
 NEWER_BY = ["ingestion_timestamp"] + ["received_total" if c == "total_price" else c for c in DEDUP_TIE_BREAK]
 
 
-def order_versions(messages: DataFrame) -> DataFrame:
+def order_versions(messages: DataFrame, distinct: bool = True) -> DataFrame:
     """Every decoded message as a clean order version, its keys in front and ``received_total`` at the end.
 
+    ``distinct`` takes redelivered copies once.
+
     ``received_total`` is the total before repair. It decides ties between versions, so these end alike
     whether the versions meet in one batch or in several.
     """
-    filled = decode_order_messages(messages).transform(fill_defaults).transform(cast_order_types)
+    filled = decode_order_messages(messages, distinct=distinct).transform(fill_defaults).transform(cast_order_types)
     return (filled.withColumn("received_total", F.col("total_price"))
             .transform(flag_price_mismatch).transform(repair_total_price)
             .select(*MESSAGE_KEYS, *ORDER_COLUMNS, "received_total"))
 
 
+def _is_full(version: int) -> bool:
+    """Snapshots 1, 2, 4, 8, ... hold all orders; those between hold the orders of their own batch."""
+    return version & (version - 1) == 0
+
+
+def stored_orders(spark: SparkSession, silver_root: str, before: int | None = None) -> DataFrame | None:
+    """Silver with ``received_total``: the last full snapshot with the later batches merged in.
+
+    ``before`` leaves out that snapshot and newer ones. None without any snapshot.
+    """
+    done = [v for v in tables.versions(spark, silver_root) if before is None or v < before]
+    full = max(filter(_is_full, done), default=0)
+    paths = [tables.version_path(spark, silver_root, v) for v in done if v >= full]
+    if not paths:
+        return None
+    rows = spark.read.parquet(*paths)
+    return rows if len(paths) == 1 and full else dedup_latest(rows, ["order_id"], NEWER_BY)
+
+
 def upsert_batch(spark: SparkSession, silver_root: str, batch: DataFrame, batch_id: int) -> bool:
     """Clean one batch of messages and merge it into silver as snapshot ``batch_id + 1``.
 
+    Most batches store only their own orders, which readers merge in. Each time the number of batches has
+    doubled, all orders are written again, so the cost of a batch doesn't grow with the table.
+
     A row is only replaced by a newer version (ingestion time, then the silver
     tie-break), so the result does not depend on batch boundaries. A batch whose
     snapshot is already complete is skipped, which makes replays after a
@@ -39,11 +63,11 @@ def upsert_batch(spark: SparkSession, silver_root: str, batch: DataFrame, batch_
     version = batch_id + 1
     if tables.version_path(spark, silver_root, version):
         return False
-    earlier = [v for v in tables.versions(spark, silver_root) if v < version]
-    target = spark.read.parquet(tables.version_path(spark, silver_root, earlier[-1])) if earlier else None
-    cleaned = dedup_latest(order_versions(batch).drop(*MESSAGE_KEYS), ["order_id"], NEWER_BY)
-    merged = upsert(target, cleaned, ["order_id"], newer_by=NEWER_BY)
-    merged.write.mode("errorifexists").parquet(tables.fresh_version_path(spark, silver_root, version))
+    # Copies of a message are the same version of its order, so they need no removal of their own.
+    rows = dedup_latest(order_versions(batch, distinct=False).drop(*MESSAGE_KEYS), ["order_id"], NEWER_BY)
+    if _is_full(version):
+        rows = upsert(stored_orders(spark, silver_root, before=version), rows, ["order_id"], newer_by=NEWER_BY)
+    rows.write.mode("errorifexists").parquet(tables.fresh_version_path(spark, silver_root, version))
     return True
 
 
@@ -71,7 +95,7 @@ def stream_to_silver(messages: DataFrame, silver_root: str, checkpoint: str,
 
 
 def read_silver(spark: SparkSession, silver_root: str) -> DataFrame | None:
-    silver = tables.read_latest(spark, silver_root)
+    silver = stored_orders(spark, silver_root)
     return None if silver is None else silver.select(*ORDER_COLUMNS)
 
 

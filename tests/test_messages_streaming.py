@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from ordertide.operators.silver import build_silver
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.session import scratch_path
+from ordertide.sources import tables
 from ordertide.sources.messages import decode_order_messages, extra_payload_fields, quarantined_messages
 from ordertide.sources.orders_files import read_orders_jsonl
 from ordertide.streaming.health import stream_health
 from ordertide.streaming.ingest import read_bronze, stream_order_files, stream_to_bronze
-from ordertide.streaming.silver_stream import read_silver, stream_to_silver
+from ordertide.streaming.silver_stream import read_silver, stream_to_silver, upsert_batch
 
 MESSAGE_SCHEMA = ("topic string, topic_partition int, msg_offset long, broker_time timestamp, "
                   "msg_key string, payload string")
@@ -182,3 +183,15 @@ def test_total_as_received_decides_ties_across_batches(spark):
     assert want[0]["region"] == "Africa"
     assert read_silver(spark, silver).collect() == silver_from_history(spark, history).collect() == want
     assert sorted(r["received_total"] for r in read_history(spark, history).collect()) == [7.0, 9.0]
+
+
+def test_batches_store_their_own_orders_between_full_snapshots(spark):
+    # Order messages made up for the test; the fourth batch delivers an old version of order 0 again.
+    root, schema = scratch_path(spark, "silver"), "topic string, topic_partition int, msg_offset long, broker_time timestamp, payload string"
+    for i, (order, minute) in enumerate([(0, 1), (1, 2), (0, 3), (0, 1), (2, 4), (1, 5), (3, 6)]):
+        payload = json.dumps({"order_id": str(order), "quantity": minute, "unit_price": 1.0})
+        batch = spark.createDataFrame([("orders", 0, i, datetime(2024, 6, 1, 12, minute), payload)], schema)
+        assert upsert_batch(spark, root, batch, i) and not upsert_batch(spark, root, batch, i)
+    stored = [spark.read.parquet(tables.version_path(spark, root, v)).count() for v in tables.versions(spark, root)]
+    assert stored == [1, 2, 1, 2, 1, 1, 1]
+    assert {r.order_id: r.quantity for r in read_silver(spark, root).collect()} == {"0": 3, "1": 5, "2": 4, "3": 6}
