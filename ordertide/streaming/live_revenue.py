@@ -1,64 +1,39 @@
 """Daily revenue kept current from the message stream, with corrections taken back out.
 
-The stream's state holds the latest version of each order. When a newer one arrives, the old
-version is emitted with count -1 and the new one with +1. Changes are stored per region, day and order value as whole
+The latest version of each order is kept as a silver table. When a newer one arrives, the old
+version counts -1 and the new one +1. Changes are stored per region, day and order value as whole
 numbers, so old values cancel exactly, and a group that lost its largest or smallest order still
 knows the next one. Each micro-batch then recomputes only the groups that it changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordertide.functions.timestamps import utc_date
-from ordertide.operators.silver import cast_order_types, fill_defaults
-from ordertide.session import ship_package
 from ordertide.sources import tables
-from ordertide.sources.messages import decode_order_messages
+from ordertide.streaming.silver_stream import NEWER_BY, stored_orders, upsert_batch
 
-# A version of an order, in the order in which versions are compared. Missing times are the smallest long.
-VERSION = ("ingested long, ordered long, customer_id string, product_id string, product_name string, quantity long, "
-           "unit_price double, total_price double, region string")
+# Stands for a missing order time.
 _MISSING = -(1 << 63)
 _GROUP = ["region", "event_date"]
 
 
-def order_versions(messages: DataFrame) -> DataFrame:
-    """Order id and version columns of decoded messages; redelivered copies are kept, as they change nothing."""
-    orders = decode_order_messages(messages, distinct=False).transform(fill_defaults).transform(cast_order_types)
-
-    def micros(name: str):
-        return F.coalesce(F.unix_micros(name), F.lit(_MISSING))
-
-    return orders.select("order_id", micros("ingestion_timestamp").alias("ingested"), micros("order_timestamp").alias("ordered"),
-                         "customer_id", "product_id", "product_name", F.coalesce("quantity", F.lit(0)).alias("quantity"),
-                         "unit_price", "total_price", "region")
-
-
-def _replace_version(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for chunk in chunks:
-        newest = max(chunk.drop(columns="order_id").itertuples(index=False, name=None))
-        best = newest if best is None else max(best, newest)
-    if best != old:
-        state.update(best)
-        rows = [(*version, n) for version, n in ((old, -1), (best, 1)) if version]
-        yield pd.DataFrame([(r[8], r[1], r[5], r[6], r[9]) for r in rows],
-                           columns=["region", "ordered", "quantity", "unit_price", "n"])
-
-
-def revenue_changes(messages: DataFrame) -> DataFrame:
-    """A stream of orders that enter (n = 1) and leave (n = -1) the latest state of all orders."""
-    ship_package(messages.sparkSession)
-    return order_versions(messages).groupBy("order_id").applyInPandasWithState(
-        _replace_version, "region string, ordered long, quantity long, unit_price double, n int",
-        VERSION, "update", GroupStateTimeout.NoTimeout)
+def revenue_changes(spark: SparkSession, orders_root: str, version: int) -> DataFrame:
+    """Orders that entered (n = 1) and left (n = -1) the latest state of all orders with snapshot ``version``."""
+    order = F.struct(*NEWER_BY)
+    rows = spark.read.parquet(tables.version_path(spark, orders_root, version)).select("order_id", order.alias("new"))
+    before = stored_orders(spark, orders_root, before=version)
+    if before is None:
+        changes = rows.select("new", F.lit(1).alias("n"))
+    else:
+        known = before.select("order_id", order.alias("old"))
+        entered, left = (F.struct(F.col(c).alias("new"), F.lit(n).alias("n")) for c, n in (("new", 1), ("old", -1)))
+        changes = (rows.join(known, "order_id", "left").where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+                   .select(F.explode(F.array(entered, left)).alias("change")).select("change.*").where(F.col("new").isNotNull()))
+    return changes.select("new.region", F.coalesce(F.unix_micros("new.order_timestamp"), F.lit(_MISSING)).alias("ordered"),
+                          F.coalesce("new.quantity", F.lit(0)).alias("quantity"), "new.unit_price", "n")
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame | None:
@@ -107,8 +82,12 @@ def read_live_revenue(spark: SparkSession, root: str) -> DataFrame | None:
 def stream_to_revenue(messages: DataFrame, root: str, checkpoint: str, processing_time: str = "2 minutes",
                       available_now: bool = False) -> StreamingQuery:
     """Keep the revenue table under ``root`` current from a stream of topic messages; safe to stop and restart."""
-    spark = messages.sparkSession
-    writer = (revenue_changes(messages).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda changes, batch_id: apply_changes(spark, root, changes, batch_id)))
+    spark, orders = messages.sparkSession, f"{root}/orders"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(spark, orders, batch, batch_id)
+        apply_changes(spark, root, revenue_changes(spark, orders, batch_id + 1), batch_id)
+
+    writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
