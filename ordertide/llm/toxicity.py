@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from ordertide.llm.words import PUNCTUATION, Words, map_pieces, pieces, scan
@@ -50,21 +51,29 @@ class NeighbourIndex:
     Terms of many examples are kept as rows of a matrix, which multiply faster than long lists of postings.
     """
 
-    def __init__(self, doc_ids: np.ndarray, toxic: np.ndarray, example: np.ndarray, term: np.ndarray, count: np.ndarray,
-                 neighbours: int):
-        """``example`` (ascending), ``term`` and ``count`` hold one entry for each term of an example."""
-        self.doc_ids, self.toxic, self.neighbours = doc_ids, toxic, neighbours
+    def __init__(self, doc_ids: np.ndarray, toxic: np.ndarray, terms: np.ndarray, example: np.ndarray, term: np.ndarray,
+                 count: np.ndarray, neighbours: int):
+        """``example``, ``term`` (its place in the sorted ``terms``) and ``count`` hold one entry for each term of an example.
+
+        There are millions of entries, so what is as long as they are stays narrow and few.
+        """
+        self.doc_ids, self.toxic, self.neighbours, self.terms = doc_ids, toxic, neighbours, terms
         self.prior = float(toxic.mean()) if len(toxic) else 0.0
         order = np.argsort(term, kind="stable")
-        term, self.example = term[order], example[order].astype(np.int32)
-        starts = np.flatnonzero(np.r_[True, term[1:] != term[:-1]][:len(term)])
-        self.terms, self.bounds = term[starts], np.r_[starts, len(term)]
-        df = np.diff(self.bounds)
-        marks = np.add.reduceat(toxic[self.example], starts) if len(starts) else df
+        self.example, count = example[order], count[order]
+        del order
+        df = np.bincount(term, minlength=len(terms))
+        self.bounds = np.r_[0, np.cumsum(df)]
+        marks = np.add.reduceat(toxic[self.example], self.bounds[:-1]) if len(terms) else df
         idf = np.log((1 + len(doc_ids)) / (1 + df)) + 1
         self.importance = (idf * np.sqrt(1 + _surprise(marks, df, self.prior))).astype(np.float32)
-        weight = (1 + np.log(count[order])).astype(np.float32) * np.repeat(self.importance, df)
-        weight /= np.sqrt(np.bincount(self.example, weight ** 2, len(doc_ids))).astype(np.float32)[self.example]
+        weight = (1 + np.log(np.arange(1, count.max(initial=0) + 1))).astype(np.float32)[count - 1]
+        weight *= np.repeat(self.importance, df)
+        length = np.zeros(len(doc_ids))
+        for start in range(0, len(weight), 1 << 18):
+            part = slice(start, start + (1 << 18))
+            np.add.at(length, self.example[part], (weight[part] ** 2).astype(float))
+        weight /= np.sqrt(length).astype(np.float32)[self.example]
         self.weight = weight
         common = np.flatnonzero(df > COMMON * len(doc_ids))
         self.row = np.full(len(df), -1, np.int32)
@@ -152,10 +161,19 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
 
     # Only the terms of the chosen examples come here.
     found = map_pieces(texts, count, "doc_id long, toxic int, terms array<long>, counts array<int>").toArrow()
-    found = found.sort_by("doc_id").combine_chunks()
-    terms, counts = (found[c].combine_chunks() for c in ("terms", "counts"))
-    return NeighbourIndex(found["doc_id"].to_numpy(), found["toxic"].to_numpy(), terms.value_parent_indices().to_numpy(),
-                          terms.flatten().to_numpy().view(np.uint64), counts.flatten().to_numpy(), neighbours)
+    doc_ids, toxic = found["doc_id"].to_numpy(), found["toxic"].to_numpy()
+    order = np.argsort(doc_ids, kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    none = np.zeros(0, np.int32)
+    example = np.concatenate([none, np.repeat(place, pc.list_value_length(found["terms"]).to_numpy())])
+    counts = np.concatenate([none, *(c.flatten().to_numpy() for c in found["counts"].chunks)])
+    codes = [c.flatten().to_numpy().view(np.uint64) for c in found["terms"].chunks]
+    del found
+    terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, codes)]))
+    term = np.concatenate([none, *(np.searchsorted(terms, c).astype(np.int32) for c in codes)])
+    del codes
+    return NeighbourIndex(doc_ids[order], toxic[order], terms, example, term, counts, neighbours)
 
 
 def score_toxicity(docs: DataFrame, index: NeighbourIndex, output: str = "toxicity") -> DataFrame:

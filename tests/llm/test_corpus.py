@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -186,6 +187,19 @@ def test_toxic_texts_are_found_with_few_labels(spark):
     assert {r.score >= 0.5 for r in got if r["toxic"] == 0} == {False}
 
 
+def test_an_index_of_many_examples_needs_little_memory():
+    random_numbers, examples, terms = np.random.default_rng(1), 2000, 50_000
+    term = random_numbers.integers(0, terms, examples * 400).astype(np.int32)
+    known, term = np.unique(term, return_inverse=True)
+    example = np.repeat(np.arange(examples, dtype=np.int32), 400)
+    term, count = term.astype(np.int32), np.ones(len(term), np.int32)
+    tracemalloc.start()
+    toxicity.NeighbourIndex(np.arange(examples), np.arange(examples) % 9 == 0, known.astype(np.uint64), example, term, count, 15)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 * len(term)
+
+
 def test_toxicity_compares_ordinary_texts_with_all_examples(spark):
     # Texts and labels are made up for the test.
     random.seed(4)
