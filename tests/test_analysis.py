@@ -46,6 +46,28 @@ def test_slices_of_a_large_basket_change_no_pair(orders, monkeypatch):
         assert (r["shared_customers"], r["similarity"]) == (len(a & b), len(a & b) / len(a | b))
 
 
+def test_pairs_of_large_baskets_are_counted_in_full(orders, monkeypatch):
+    monkeypatch.setattr(buying, "BASKET_SLICE", 4)
+    bought = {f"c{c:02d}": {f"p{p}" for p in range(12) if (c < 4 and (p + c) % 4) or (c >= 4 and p % 9 == c % 9) or (c >= 4 and p == (c * 5) % 12)}
+              for c in range(40)}
+    silver = orders(*[(f"{c}{p}", c, p, 1, "Europe", None, None) for c, basket in bought.items() for p in basket])
+    buyers = {p: {c for c in bought if p in bought[c]} for p in {p for basket in bought.values() for p in basket}}
+    for least in (3,):
+        want = {(a, b, len(buyers[a] & buyers[b])) for a in buyers for b in buyers if a != b and len(buyers[a] & buyers[b]) >= least}
+        got = bought_together(silver, n=20, min_shared=least).collect()
+        assert {(r["product_id"], r["partner_id"], r["shared_customers"]) for r in got} == want and len(got) == len(want)
+
+
+def test_one_large_basket_is_not_paired_as_a_whole(orders, monkeypatch):
+    monkeypatch.setattr(buying, "BASKET_SLICE", 4)
+    made, pairs = [], buying._pairs
+    monkeypatch.setattr(buying, "_pairs", lambda baskets: made.append(pairs(baskets).count()) or pairs(baskets))
+    rows = [(f"{c}{p}", c, f"p{p}", 1, "Europe", None, None) for p in range(20) for c in ("reseller", f"c{p // 2}", f"d{p // 2}")]
+    got = bought_together(orders(*rows), min_shared=3).collect()
+    assert {(r["product_id"], r["partner_id"]) for r in got} == {(f"p{p}", f"p{p ^ 1}") for p in range(20)}
+    assert sum(made) == 20
+
+
 def test_drivers_need_the_month_before(orders):
     silver = orders(("1", "a", "p", 10, "Europe", date(2024, 1, 5), None), ("2", "a", "q", 4, "Europe", date(2024, 2, 5), None),
                     ("3", "a", "r", 4, "Europe", date(2024, 1, 5), None), ("4", "a", "r", 4, "Europe", date(2024, 2, 5), None),
