@@ -199,22 +199,28 @@ def profile_table(df: DataFrame, slice_by: str = "event_date",
                   numeric: list[str] | None = None) -> DataFrame:
     """Per slice and column: rows, NULLs, distinct values and numeric min, max, mean, sd.
 
-    The table is unpivoted once into (slice, column, text value, numeric value)
-    and profiled by one grouped aggregate; distinct counts are exact.
+    All but the distinct counts is summed up per slice. Only the values' texts, each with its slice and the
+    place of its column, are grouped to count them exactly, since a task has to hold many of these.
     """
     numeric = numeric if numeric is not None else NUMERIC_ORDER_COLUMNS
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("text"),
-                 (F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")).alias("num"))
-        for c in df.columns]))
-    long = df.select(F.col(slice_by), cells.alias("cell")).select(slice_by, "cell.*")
-    return long.groupBy(slice_by, "column_name").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("text").isNull()).alias("null_count"),
-        F.count_distinct("text").alias("distinct_count"),
-        F.min("num").alias("min_value"), F.max("num").alias("max_value"),
-        F.avg("num").alias("mean"), F.stddev_samp("num").alias("stddev"),
-    )
+    spread = {"min_value": F.min, "max_value": F.max, "mean": F.avg, "stddev": F.stddev_samp}
+    sums, columns = [F.count(F.lit(1)).alias("_rows")], []
+    for i, c in enumerate(df.columns):
+        sums.append(F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}"))
+        if c in numeric:
+            sums += [f(F.col(c).cast("double")).alias(f"_{name}_{i}") for name, f in spread.items()]
+        columns.append(F.struct(F.lit(i).alias("_column"), F.lit(c).alias("column_name"), F.col("_rows").alias("row_count"),
+                                F.col(f"_nulls_{i}").alias("null_count"),
+                                *[(F.col(f"_{name}_{i}") if c in numeric else F.lit(None).cast("double")).alias(name)
+                                  for name in spread]))
+    figures = (df.groupBy(F.col(slice_by).alias("_slice")).agg(*sums)
+               .select("_slice", F.explode(F.array(*columns)).alias("c")).select("_slice", "c.*"))
+    texts = F.posexplode(F.array(*[F.col(c).cast("string") for c in df.columns])).alias("_place", "_text")
+    distinct = (df.select(F.col(slice_by).alias("_of"), texts).where(F.col("_text").isNotNull()).distinct()
+                .groupBy("_of", "_place").agg(F.count(F.lit(1)).alias("_distinct")))
+    return (figures.join(distinct, F.col("_slice").eqNullSafe(F.col("_of")) & (F.col("_column") == F.col("_place")), "left")
+            .select(F.col("_slice").alias(slice_by), "column_name", "row_count", "null_count",
+                    F.coalesce("_distinct", F.lit(0)).alias("distinct_count"), *spread))
 
 
 def _column_names(df: DataFrame, columns: list[str]) -> DataFrame:

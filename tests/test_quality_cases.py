@@ -137,3 +137,11 @@ def test_latency_percentiles_rank_bound(spark, sf001):
             lo, hi = values.index(v) + 1, n - values[::-1].index(v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n
+
+
+def test_profile_holds_only_texts_to_count_distinct_values(silver):
+    plan = quality.profile_table(silver)._jdf.queryExecution().optimizedPlan().toString()
+    by_text = [line for line in plan.splitlines() if "Aggregate" in line and "_text" in line]
+    assert by_text and not any("stddev" in line or "max(" in line for line in by_text)
+    for r in quality.profile_table(silver).where("column_name = 'region'").collect():
+        assert (r["distinct_count"], r["null_count"], r["mean"]) == (silver.where(F.col("event_date") == r["event_date"]).select("region").distinct().count(), 0, None)
