@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.operators.silver import (DEDUP_TIE_BREAK, cast_order_types, dedup_latest, fill_defaults, flag_price_mismatch,
                                         repair_total_price)
-from ordertide.operators.upsert import upsert
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.sources import tables
 from ordertide.sources.messages import MESSAGE_KEYS, decode_order_messages, quarantined_messages
@@ -35,18 +34,23 @@ def _is_full(version: int) -> bool:
     return version & (version - 1) == 0
 
 
+def _stored_parts(spark: SparkSession, silver_root: str, before: int | None = None) -> dict[int, str]:
+    """Paths of the last full snapshot, if there is one, and of the batches since, by version."""
+    done = [v for v in tables.versions(spark, silver_root) if before is None or v < before]
+    full = max(filter(_is_full, done), default=0)
+    return {v: tables.version_path(spark, silver_root, v) for v in done if v >= full}
+
+
 def stored_orders(spark: SparkSession, silver_root: str, before: int | None = None) -> DataFrame | None:
     """Silver with ``received_total``: the last full snapshot with the later batches merged in.
 
     ``before`` leaves out that snapshot and newer ones. None without any snapshot.
     """
-    done = [v for v in tables.versions(spark, silver_root) if before is None or v < before]
-    full = max(filter(_is_full, done), default=0)
-    paths = [tables.version_path(spark, silver_root, v) for v in done if v >= full]
-    if not paths:
+    parts = _stored_parts(spark, silver_root, before)
+    if not parts:
         return None
-    rows = spark.read.parquet(*paths)
-    return rows if len(paths) == 1 and full else dedup_latest(rows, ["order_id"], NEWER_BY)
+    rows = spark.read.parquet(*parts.values())
+    return rows if len(parts) == 1 and _is_full(min(parts)) else dedup_latest(rows, ["order_id"], NEWER_BY)
 
 
 def upsert_batch(spark: SparkSession, silver_root: str, batch: DataFrame, batch_id: int) -> bool:
@@ -64,9 +68,11 @@ def upsert_batch(spark: SparkSession, silver_root: str, batch: DataFrame, batch_
     if tables.version_path(spark, silver_root, version):
         return False
     # Copies of a message are the same version of its order, so they need no removal of their own.
-    rows = dedup_latest(order_versions(batch, distinct=False).drop(*MESSAGE_KEYS), ["order_id"], NEWER_BY)
-    if _is_full(version):
-        rows = upsert(stored_orders(spark, silver_root, before=version), rows, ["order_id"], newer_by=NEWER_BY)
+    rows = order_versions(batch, distinct=False).drop(*MESSAGE_KEYS)
+    parts = _stored_parts(spark, silver_root, before=version) if _is_full(version) else {}
+    if parts:  # the newest versions are chosen once, from the snapshot and all batches together
+        rows = rows.unionByName(spark.read.parquet(*parts.values()))
+    rows = dedup_latest(rows, ["order_id"], NEWER_BY)
     rows.write.mode("errorifexists").parquet(tables.fresh_version_path(spark, silver_root, version))
     return True
 

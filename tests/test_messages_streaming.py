@@ -16,6 +16,7 @@ from ordertide.sources.messages import decode_order_messages, extra_payload_fiel
 from ordertide.sources.orders_files import read_orders_jsonl
 from ordertide.streaming.health import stream_health
 from ordertide.streaming.ingest import read_bronze, stream_order_files, stream_to_bronze
+from ordertide.streaming import silver_stream
 from ordertide.streaming.silver_stream import read_silver, stream_to_silver, upsert_batch
 
 MESSAGE_SCHEMA = ("topic string, topic_partition int, msg_offset long, broker_time timestamp, "
@@ -195,3 +196,15 @@ def test_batches_store_their_own_orders_between_full_snapshots(spark):
     stored = [spark.read.parquet(tables.version_path(spark, root, v)).count() for v in tables.versions(spark, root)]
     assert stored == [1, 2, 1, 2, 1, 1, 1]
     assert {r.order_id: r.quantity for r in read_silver(spark, root).collect()} == {"0": 3, "1": 5, "2": 4, "3": 6}
+
+
+def test_a_full_snapshot_moves_the_stored_orders_once(spark, monkeypatch):
+    # Order messages made up for the test.
+    root, schema, merges = scratch_path(spark, "silver"), "topic string, topic_partition int, msg_offset long, broker_time timestamp, payload string", []
+    dedup = silver_stream.dedup_latest
+    monkeypatch.setattr(silver_stream, "dedup_latest", lambda *args: merges.append(1) or dedup(*args))
+    for i in range(4):
+        payload = json.dumps({"order_id": str(i % 2), "quantity": i, "unit_price": 1.0})
+        upsert_batch(spark, root, spark.createDataFrame([("orders", 0, i, datetime(2024, 6, 1, 12, i), payload)], schema), i)
+    assert len(merges) == 4
+    assert {r.order_id: r.quantity for r in spark.read.parquet(tables.version_path(spark, root, 4)).collect()} == {"0": 2, "1": 3}
