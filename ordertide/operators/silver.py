@@ -105,16 +105,19 @@ def repair_total_price(orders: DataFrame) -> DataFrame:
 
 
 def build_silver(bronze: DataFrame, tolerance: float = 0.0,
-                 keys: list[str] | None = None) -> DataFrame:
+                 keys: list[str] | None = None, placed_by: str | None = None) -> DataFrame:
     """Fill, cast, deduplicate by ``order_id``, then repair totals: the silver orders.
 
     ``keys`` may add leading columns (such as a batch id) to deduplicate several
-    independent batches in one pass; such columns are kept in front.
+    independent batches in one pass; such columns are kept in front. With
+    ``placed_by``, one of the keys, rows with the same value of it end up in one
+    task, so that a later window over that column moves no rows.
     """
     keys = keys or ["order_id"]
     extra = [k for k in keys if k not in ORDER_COLUMNS]
     return (bronze.transform(fill_defaults)
             .transform(cast_order_types)
+            .transform(lambda df: df.repartition(placed_by) if placed_by else df)
             .transform(lambda df: dedup_latest(df, keys))
             .transform(lambda df: flag_price_mismatch(df, tolerance))
             .transform(repair_total_price)

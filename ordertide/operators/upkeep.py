@@ -15,26 +15,41 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from ordertide.functions.timestamps import utc_date
 from ordertide.operators.positions import running_sums
 from ordertide.operators.quality import check_constraints, order_constraints
-from ordertide.operators.silver import build_silver, dedup_latest
+from ordertide.operators.silver import FILL_DEFAULTS, build_silver, dedup_latest
 from ordertide.schemas import ORDER_COLUMNS
+from ordertide.sources import tables
 
 
-def batch_history(bronze: DataFrame, batch_of: Column | None = None) -> DataFrame:
+def batch_history(bronze: DataFrame, batch_of: Column | None = None, replaced: bool = False) -> DataFrame:
     """History rows of a sequence of batches, each cleaned and deduplicated on its own.
 
     ``batch_of`` assigns each record to a batch (default: the UTC date of its
     ingestion time). Batches are numbered 1, 2, ... in batch order and committed
     at their latest ingestion time. One pass computes what applying the batches
     one after another would append.
+
+    With ``replaced`` each row also tells in ``_replaced_at`` when the order's next
+    version was committed (NULL for its latest), which lets ``expire_versions`` drop
+    rows without comparing them again. Batches must then be committed in their order.
     """
     batch_of = batch_of if batch_of is not None else utc_date(F.col("ingestion_timestamp"))
     tagged = bronze.withColumn("_batch", batch_of)
     commits = tagged.groupBy("_batch").agg(F.max("ingestion_timestamp").alias("_committed_at"))
     numbered = commits.select("_batch", "_committed_at",
                               F.row_number().over(Window.orderBy("_batch")).cast("long").alias("_version"))
-    cleaned = build_silver(tagged, keys=["_batch", "order_id"])
-    return (cleaned.join(F.broadcast(numbered), "_batch")
-            .select(*ORDER_COLUMNS, "_version", "_committed_at"))
+
+    def versions(records: DataFrame, placed_by: str | None = None) -> DataFrame:
+        cleaned = build_silver(records, keys=["_batch", "order_id"], placed_by=placed_by)
+        return (cleaned.join(F.broadcast(numbered), "_batch")
+                .select(*ORDER_COLUMNS, "_version", "_committed_at"))
+
+    if not replaced:
+        return versions(tagged)
+    # Records without an id are all one order: only their latest of each batch may meet in one task.
+    no_id = F.coalesce("order_id", F.lit(FILL_DEFAULTS["order_id"])) == FILL_DEFAULTS["order_id"]
+    next_commit = F.lead("_committed_at").over(Window.partitionBy("order_id").orderBy("_version"))
+    return (versions(tagged.where(~no_id), "order_id").withColumn("_replaced_at", next_commit)
+            .unionByName(versions(tagged.where(no_id)).withColumn("_replaced_at", next_commit)))
 
 
 def snapshot_as_of(history: DataFrame, keys: list[str] | None = None, version: int | None = None,
@@ -47,7 +62,7 @@ def snapshot_as_of(history: DataFrame, keys: list[str] | None = None, version: i
     if timestamp is not None:
         rows = rows.where(F.col("_committed_at") <= F.lit(timestamp).cast("timestamp"))
     latest = dedup_latest(rows, keys, ["_version"])
-    return latest.select(*[c for c in history.columns if c not in ("_version", "_committed_at")])
+    return latest.select(*[c for c in history.columns if c not in ("_version", "_committed_at", "_replaced_at")])
 
 
 def table_history(history: DataFrame, n: int = 10) -> DataFrame:
@@ -62,10 +77,14 @@ def expire_versions(history: DataFrame, now: datetime, retain_hours: int = 168,
     """Rows a snapshot within the retention period can still need.
 
     Keeps everything committed after ``now - retain_hours`` plus, per key, the
-    newest row committed at or before that cutoff.
+    newest row committed at or before that cutoff. A history with ``_replaced_at``
+    (per order) is only filtered; the column is left out of the result.
     """
     keys = keys or ["order_id"]
     cutoff = F.lit(now - timedelta(hours=retain_hours)).cast("timestamp")
+    if "_replaced_at" in history.columns and keys == ["order_id"]:
+        return history.where(F.col("_replaced_at").isNull() | (F.col("_replaced_at") > cutoff)).drop("_replaced_at")
+    history = history.drop("_replaced_at")
     recent = history.where(F.col("_committed_at") > cutoff)
     old = history.where(~(F.col("_committed_at") > cutoff))
     return recent.unionByName(dedup_latest(old, keys, ["_version"]))
@@ -99,13 +118,18 @@ def file_stats(spark: SparkSession, path: str) -> DataFrame:
 def compact_table(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1024 * 1024) -> str:
     """Rewrite the table at ``src`` into ``dst`` as files of about ``target_bytes``.
 
-    The file count is the input size over the target, rounded down, so no file
-    is smaller than the target unless the whole table is. ``dst`` is written in full before
-    it is returned; readers switch to it afterwards.
+    There are at most as many files as the input size holds targets, rounded down. Each
+    takes in whole small files, so no row is shuffled and rows keep their neighbours, which
+    they compress well with. ``dst`` is written in full before it is returned; readers
+    switch to it afterwards.
     """
     total = sum(size for _, size in _all_files(spark, src))
     n_files = max(1, total // target_bytes)
-    spark.read.parquet(src).repartition(n_files).write.mode("errorifexists").parquet(dst)
+    packing = spark.newSession()  # the caller's session keeps its own read settings
+    packing.conf.set("spark.sql.files.maxPartitionBytes", -(-total // n_files) or target_bytes)
+    packing.conf.set("spark.sql.files.minPartitionNum", 1)
+    packing.conf.set("spark.sql.files.openCostInBytes", 0)
+    tables.write_parquet(packing.read.parquet(src).coalesce(n_files), dst)
     return dst
 
 

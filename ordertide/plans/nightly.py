@@ -46,13 +46,11 @@ def run_nightly(spark: SparkSession, data_dir: str, run_root: str) -> list[tuple
 
     compacted = scratch_path(spark, "silver-compacted")
     upkeep.compact_table(spark, run["path"], compacted)
-    history = upkeep.batch_history(bronze)
-    history_path = scratch_path(spark, "silver-history")
-    history.write.parquet(history_path)
-    stored = spark.read.parquet(history_path)
+    history = upkeep.batch_history(bronze, replaced=True).sortWithinPartitions("_version")
+    stored = spark.read.parquet(tables.write_parquet(history, scratch_path(spark, "silver-history")))
     now = stored.agg(F.max("_committed_at")).first()[0]
     if now is not None:
-        upkeep.expire_versions(stored, now).write.parquet(scratch_path(spark, "silver-history-expired"))
+        tables.write_parquet(upkeep.expire_versions(stored, now), scratch_path(spark, "silver-history-expired"))
     return [(name, int(n)) for name, n in counts.items()]
 
 

@@ -17,15 +17,16 @@ from ordertide.session import scratch_path
 from ordertide.sources import tables
 
 
-def write_history(spark: SparkSession, data_dir: str) -> str:
+def write_history(spark: SparkSession, data_dir: str, replaced: bool = False) -> str:
     """Apply every landing day as one batch and store the resulting history table.
 
     Returns the history path. The silver table after the last batch is the
-    latest snapshot of this history.
+    latest snapshot of this history. With ``replaced`` rows also tell when their
+    next version was committed.
     """
     bronze = bronze_from_landing(landed_orders(spark, data_dir))
     path = scratch_path(spark, "silver_history")
-    upkeep.batch_history(bronze).write.parquet(path)
+    upkeep.batch_history(bronze, replaced=replaced).write.parquet(path)
     return path
 
 
@@ -59,7 +60,7 @@ def expire_versions(spark: SparkSession, data_dir: str, now: datetime | None = N
     ``now`` defaults to the newest commit, so the retention window is anchored
     in the data rather than in the wall clock.
     """
-    history = order_history(spark, data_dir)
+    history = spark.read.parquet(write_history(spark, data_dir, replaced=True))
     now = now or latest_commit(history)
     dst = scratch_path(spark, "silver_history_expired")
     upkeep.expire_versions(history, now, retain_hours).write.parquet(dst)

@@ -41,6 +41,12 @@ def read_table(spark: SparkSession, path_or_name: str, merge_schema: bool = Fals
     return spark.table(path_or_name)
 
 
+def write_parquet(df: DataFrame, path: str) -> str:
+    """Write ``df`` to the new folder ``path`` with zstd, which takes about a quarter less space than the default."""
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    return path
+
+
 def overwrite_table(df: DataFrame, target: str) -> str:
     """Replace the rows and schema of a table given by path or catalog name.
 
@@ -137,8 +143,7 @@ def write_new_version(df: DataFrame, root: str, num_files: int | None = None) ->
     found = versions(spark, root)
     path = fresh_version_path(spark, root, (found[-1] if found else 0) + 1)
     out = df.repartition(num_files) if num_files else df
-    out.write.mode("errorifexists").parquet(path)
-    return path
+    return write_parquet(out, path)
 
 
 def json_records(df: DataFrame, path: str) -> DataFrame:

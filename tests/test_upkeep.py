@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -47,6 +48,23 @@ def test_expire_keeps_what_snapshots_need(history):
             sorted(upkeep.snapshot_as_of(history, version=version).collect())
 
 
+def test_history_with_replacement_times_expires_by_a_filter(spark, bronze):
+    marked = scratch_path(spark, "marked-history")
+    upkeep.batch_history(bronze, replaced=True).write.parquet(marked)
+    marked, plain = spark.read.parquet(marked), upkeep.batch_history(bronze)
+    assert sorted(map(repr, marked.drop("_replaced_at").collect())) == sorted(map(repr, plain.collect()))
+    assert sorted(map(repr, upkeep.snapshot_as_of(marked, version=1).collect())) == \
+        sorted(map(repr, upkeep.snapshot_as_of(plain, version=1).collect()))
+    sizes = []
+    for now in (datetime(2024, 2, 1, 7), datetime(2024, 2, 1, 9), datetime(2024, 2, 2, 8), datetime(2024, 2, 3)):
+        kept, want = upkeep.expire_versions(marked, now, retain_hours=0), upkeep.expire_versions(plain, now, retain_hours=0)
+        assert kept.columns == want.columns
+        assert sorted(map(repr, kept.collect())) == sorted(map(repr, want.collect()))
+        assert "Exchange" not in kept._jdf.queryExecution().toString()
+        sizes.append(kept.count())
+    assert sizes == [6, 6, 4, 4]
+
+
 def test_bulk_history_equals_batches_applied_in_turn(spark, sf0001):
     from ordertide.plans.orders import bronze_from_landing, landed_orders
     from ordertide.functions.timestamps import utc_date
@@ -76,6 +94,18 @@ def test_zorder_and_compaction_keep_rows(spark, sf0001):
     assert sorted(spark.read.parquet(big).collect()) == sorted(silver.collect())
 
 
+def test_compaction_merges_whole_files(spark):
+    small, big = scratch_path(spark, "small-parts"), scratch_path(spark, "big-parts")
+    rows = spark.range(0, 160000, numPartitions=16).withColumn("part", F.spark_partition_id())
+    rows.write.parquet(small)
+    total = upkeep.file_stats(spark, small).first()["total_bytes"]
+    upkeep.compact_table(spark, small, big, target_bytes=total // 4)
+    parts = spark.read.parquet(big).groupBy("part", F.input_file_name().alias("file")).count().collect()
+    assert sorted((r["part"], r["count"]) for r in parts) == [(part, 10000) for part in range(16)]
+    per_file = Counter(r["file"] for r in parts)
+    assert len(per_file) == 4 and min(per_file.values()) >= 3
+
+
 def test_zorder_lets_filters_on_either_column_skip_files(spark, sf0001):
     dst = scratch_path(spark, "z-files")
     upkeep.write_zordered(silver_orders(spark, sf0001), dst, n_files=16)
